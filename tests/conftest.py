@@ -1,16 +1,10 @@
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ("displays", "impressions", "reviews", "review_lines")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from support import data_root
 
 
 @pytest.fixture(scope="session")
@@ -42,42 +36,3 @@ def sf01() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str, sql: str):
-    con = duckdb.connect()
-    for name in FEEDS:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
-
-
-def rows_of(df):
-    return [tuple(r) for r in df.collect()]
-
-
-def assert_same_rows(actual, expected, digits=9):
-    a = sorted((tuple(_norm(x, digits) for x in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(x, digits) for x in r) for r in expected), key=_key)
-    assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
-    for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
-
-
-def check_against_sql(spark_df, folder, sql, digits=9):
-    assert_same_rows(rows_of(spark_df), duck(folder, sql), digits)

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from adsight.operators import ads
 from adsight.plans import ad_reports as q
-from conftest import assert_same_rows, check_against_sql, rows_of
+from support import assert_same_rows, check_against_sql, rows_of
 
 CASES = [
     (q.ad_stats, q.AD_STATS_SQL),
