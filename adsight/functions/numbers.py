@@ -58,10 +58,10 @@ def ratio(numerator: Column | str, denominator: Column | str, smoothing: float =
     den = _col(denominator).cast("double")
     if smoothing:
         den = den + F.lit(smoothing)
-    out = F.try_divide(_col(numerator).cast("double"), den)
+    num = _col(numerator).cast("double")
     if scale != 1.0:
-        out = out * F.lit(scale)
-    return out
+        num = F.lit(scale) * num
+    return F.try_divide(num, den)
 
 
 def click_through_rate(clicks: Column | str, views: Column | str, smoothing: float = 0.0,

@@ -35,16 +35,26 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+# Our CSV writers emit NULL as an unquoted empty field and '' as a quoted
+# empty field.  The parser returns its null marker for the former and its
+# empty marker for the latter, so reading with a null marker that is not ''
+# keeps the two apart.
+_UNQUOTED_EMPTY = "\u0000"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              multiline: bool = False) -> DataFrame:
-    """Read CSV with a header.
+    """Read CSV with a header, as written by ``sinks.write_csv``.
 
     With a schema no inference pass runs; without one, types are inferred.
     ``multiline`` must be set for files whose text fields contain newlines.
+    NULL and empty strings are told apart.
     """
     reader = (spark.read.option("header", True)
               .option("multiLine", multiline)
-              .option("escape", '"'))
+              .option("escape", '"')
+              .option("nullValue", _UNQUOTED_EMPTY)
+              .option("emptyValue", ""))
     if schema is not None:
         reader = reader.schema(schema)
     else:
