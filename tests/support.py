@@ -19,18 +19,28 @@ def duck(folder: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-def _norm(v, digits):
+def _coarse(v):
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
+        return "nan" if math.isnan(v) else float(f"{v:.6g}")
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_coarse(x) for x in v)
     return v
 
 
 def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+    return tuple((x is None, str(type(x).__name__), str(_coarse(x))) for x in row)
+
+
+def _close(x, y, rel):
+    if isinstance(x, float) or isinstance(y, float):
+        if x is None or y is None:
+            return x is y
+        if math.isnan(x) or math.isnan(y):
+            return math.isnan(x) and math.isnan(y)
+        return math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
 
 
 def rows_of(df):
@@ -38,11 +48,13 @@ def rows_of(df):
 
 
 def assert_same_rows(actual, expected, digits=9):
-    a = sorted((tuple(_norm(x, digits) for x in r) for r in actual), key=_key)
-    e = sorted((tuple(_norm(x, digits) for x in r) for r in expected), key=_key)
+    """Order-insensitive comparison; doubles agree to a relative 10**-digits."""
+    rel = 10.0 ** (-digits)
+    a = sorted((tuple(r) for r in actual), key=_key)
+    e = sorted((tuple(r) for r in expected), key=_key)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"{x} != {y}"
+        assert len(x) == len(y) and all(_close(p, q, rel) for p, q in zip(x, y)), f"{x} != {y}"
 
 
 def check_against_sql(spark_df, folder, sql, digits=9):
