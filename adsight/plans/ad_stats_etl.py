@@ -20,7 +20,7 @@ from adsight.sources.tables import read_table
 def ad_stats_etl(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Aggregate every impression per ad and write the sorted percentage report."""
     out = os.path.join(output_dir or work_folder(spark, "ad-stats-etl"), "ad_stats")
-    impressions = read_table(spark, tables, "impressions")
+    impressions = read_table(spark, tables, "impressions", ["ad_id", "clicked"], verify=True)
     report = ads.ads_report_order(ads.ad_stats(impressions, percent=True))
     write_csv(report, out)
     return report

@@ -93,3 +93,24 @@ SELECT CAST(COUNT(*) FILTER (WHERE status = 'cleaned') AS BIGINT) AS cleaned_cou
 FROM ({PRICE_REPAIR_STATUS_SQL}) s
 """
 
+
+
+def _typed_sql(name: str, kind: str) -> str:
+    path = f"'$.{name}'"
+    t = f"json_type(json_extract(j::JSON, {path}))"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST(json_extract_string(j::JSON, {path}) AS DOUBLE) END"
+    if kind == "long":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j::JSON, {path}) AS BIGINT) END"
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN json_extract_string(j::JSON, {path}) = 'true' END"
+    return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j::JSON, {path}) END"
+
+
+REVIEW_LINE_SCAN_SQL = f"""
+WITH v AS (SELECT line_no, line, CASE WHEN json_valid(line) THEN line END AS j FROM review_lines),
+     l AS (SELECT line_no, line, j, {_line_is_object_sql()} AS ok FROM v)
+SELECT line_no, {", ".join(f"{_typed_sql(n, k)} AS {n}" for n, k in prices.RECORD_FIELDS)},
+       json_extract(j::JSON, '$.price') IS NOT NULL AS has_price
+FROM l WHERE ok
+"""

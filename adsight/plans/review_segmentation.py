@@ -79,6 +79,8 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K) -> Data
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "scores"))
     write_csv(profiles.cluster_profiles(labelled).orderBy("cluster"), os.path.join(out, "cluster_profiles"),
               single_file=True)
+    write_csv(profiles.persona_report(profiles.cluster_traits(labelled)).orderBy("cluster"),
+              os.path.join(out, "cluster_personas"), single_file=True)
     result = labelled.select("review_id", "user_id", "parent_asin", "rating", "cluster", "text")
     export_labelled_reviews(result, os.path.join(out, "clustered_reviews"))
     return result
@@ -88,3 +90,14 @@ def review_segmentation(spark: SparkSession, tables: str, output_dir: str | None
     """End-to-end review segmentation over the reviews feed (k = 4)."""
     out = output_dir or work_folder(spark, "review-segmentation")
     return segment_reviews(read_table(spark, tables, "reviews"), out)
+
+
+PERSONA_SCHEMA = ("cluster int, cluster_name string, avg_rating double, avg_length double, avg_upvote double, "
+                  "verified_pct double")
+
+
+def review_cluster_personas(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Segment the reviews and return the persona report of the fitted clusters."""
+    out = output_dir or work_folder(spark, "review-personas")
+    segment_reviews(read_table(spark, tables, "reviews"), out)
+    return read_csv(spark, os.path.join(out, "cluster_personas"), schema=PERSONA_SCHEMA)

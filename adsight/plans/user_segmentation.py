@@ -16,7 +16,7 @@ from adsight.operators import clustering, segments, users
 from adsight.plans.user_reports import _displays, _impressions
 from adsight.session import work_folder
 from adsight.sources.sinks import write_csv, write_parquet
-from adsight.sources.tables import read_parquet
+from adsight.sources.tables import read_csv, read_parquet, read_table
 
 FEATURES = users.FEATURE_COLUMNS
 
@@ -31,7 +31,9 @@ def user_features_job(spark: SparkSession, tables: str, output_dir: str | None =
     Returns the table as written, with the vector shown as ``array<double>``.
     """
     out = os.path.join(_out(spark, "user-features", output_dir), "user_features")
-    features = users.user_features_by_display(_displays(spark, tables), _impressions(spark, tables))
+    displays = read_table(spark, tables, "displays", ["display_id", "uuid"], verify=True)
+    impressions = read_table(spark, tables, "impressions", ["display_id", "clicked"], verify=True)
+    features = users.user_features_by_display(displays, impressions)
     with_vector = clustering.assembler(FEATURES, "features").transform(features)
     write_parquet(with_vector, out)
     written = read_parquet(spark, out)
@@ -60,6 +62,24 @@ def _cluster_report(fitted: clustering.FittedClusters, labelled: DataFrame) -> D
                     F.lit(fitted.cost).alias("cost")))
 
 
+def export_segment_summary(features: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """Write the per-segment summary of labelled users as one CSV with a header.
+
+    Raises when the features or the labels lack their columns.  The summary
+    has one row per segment, so a single output file stays small.
+    """
+    summary = segments.segment_summary(features, labels)
+    write_csv(summary, path, single_file=True)
+    return summary
+
+
+def export_final_user_report(features: DataFrame, labels: DataFrame, path: str) -> DataFrame:
+    """Write the per-user features with their segment label as CSV with a header."""
+    report = segments.final_user_report(features, labels)
+    write_csv(report, path)
+    return report
+
+
 def user_segment_training(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Fit K-means (k=4) on unscaled display-grain features, save it, report centres.
 
@@ -89,8 +109,7 @@ def user_segmentation(spark: SparkSession, tables: str, output_dir: str | None =
     labelled = fitted.label(laid).select("uuid", *FEATURES, "prediction")
     write_parquet(labelled.select("uuid", "prediction"), os.path.join(out, "customer_segments"))
     labels = read_parquet(spark, os.path.join(out, "customer_segments"))
-    summary = segments.segment_summary(laid, labels)
-    write_csv(summary, os.path.join(out, "segment_summary"), single_file=True)
+    export_segment_summary(laid, labels, os.path.join(out, "segment_summary"))
     return laid.select("uuid", *FEATURES).join(labels, "uuid")
 
 
@@ -132,3 +151,27 @@ def elbow_sweep(spark: SparkSession, tables: str, ks: range = range(2, 11)) -> D
     costs = clustering.elbow_costs(laid, "features", ks)
     laid.unpersist()
     return spark.createDataFrame(costs, "k int, cost double")
+
+
+SUMMARY_SCHEMA = "prediction int, num_users bigint, avg_ads_seen double, avg_clicks double, avg_ctr double"
+
+
+def user_segment_summary(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Run the user segmentation and return the per-segment summary it exports."""
+    out = _out(spark, "user-segment-summary", output_dir)
+    user_segmentation(spark, tables, out)
+    return read_csv(spark, os.path.join(out, "segment_summary"), schema=SUMMARY_SCHEMA)
+
+
+# Impression-grain features divided by their sample standard deviations (0 when undefined or 0).
+SCALE_USER_FEATURES_SQL = """
+WITH f AS (
+  SELECT d.uuid, CAST(COUNT(*) AS DOUBLE) AS a, CAST(SUM(COALESCE(i.clicked, 0)) AS DOUBLE) AS c,
+         CAST(SUM(COALESCE(i.clicked, 0)) AS DOUBLE) / (COUNT(*) + 0.000001) AS r
+  FROM displays d JOIN impressions i ON i.display_id = d.display_id
+  WHERE d.uuid IS NOT NULL GROUP BY d.uuid),
+     s AS (SELECT STDDEV_SAMP(a) AS sa, STDDEV_SAMP(c) AS sc, STDDEV_SAMP(r) AS sr FROM f)
+SELECT uuid, [CASE WHEN sa > 0 THEN a / sa ELSE 0 END, CASE WHEN sc > 0 THEN c / sc ELSE 0 END,
+              CASE WHEN sr > 0 THEN r / sr ELSE 0 END] AS scaled
+FROM f, s
+"""

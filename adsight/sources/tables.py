@@ -16,14 +16,23 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str,
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, verify: bool = False) -> DataFrame:
     """Read one input feed with its declared schema.
 
-    Fails loudly when the dataset is missing.  ``columns`` narrows the
-    projection early; Catalyst would prune anyway, but it documents intent.
+    Fails loudly when the dataset is missing.  With a declared schema Spark
+    fills columns absent from the files with NULL; ``verify`` instead checks
+    the stored schema (file footers only) and raises when a needed column is
+    missing.  ``columns`` narrows the projection early; Catalyst would prune
+    anyway, but it documents intent.
     """
     schema = TABLES[name]
     path = table_path(folder, name)
+    if verify:
+        stored = set(spark.read.parquet(path).columns)
+        needed = columns or [f.name for f in schema.fields]
+        missing = [c for c in needed if c not in stored]
+        if missing:
+            raise ValueError(f"{name} at {path} lacks required columns: {missing}")
     df = spark.read.schema(schema).parquet(path)
     if columns:
         df = df.select(*columns)

@@ -46,6 +46,8 @@ def test_scaled_features_match_sql(spark, sf01):
     FROM f, s
     """
     check_against_sql(user_segmentation.scale_user_features(spark, sf01), sf01, sql, digits=6)
+    check_against_sql(user_segmentation.scale_user_features(spark, sf01), sf01,
+                      user_segmentation.SCALE_USER_FEATURES_SQL, digits=6)
 
 
 def test_ad_stats_etl_report_is_sorted_csv(spark, sf01):
@@ -155,3 +157,35 @@ def test_review_segmentation_outputs(spark, sf01):
     model = PipelineModel.load(os.path.join(out, "model"))
     rescored = model.transform(spark.read.parquet(f"{sf01}/reviews.parquet"))
     assert rescored.count() == complete
+
+
+def test_etl_fails_on_missing_column(spark):
+    folder = _tmp()
+    spark.createDataFrame([(1, 2)], "display_id long, ad_id long").write.parquet(
+        os.path.join(folder, "impressions.parquet"))
+    with pytest.raises(ValueError):
+        ad_stats_etl.ad_stats_etl(spark, folder, _tmp())
+
+
+def test_review_line_scan_matches_sql(spark, sf01, odd):
+    from adsight.plans import price_reports
+    for folder in (sf01, odd):
+        check_against_sql(price_reports.review_line_scan(spark, folder, _tmp()), folder,
+                          price_reports.REVIEW_LINE_SCAN_SQL)
+
+
+def test_review_cluster_personas(spark, sf01):
+    from adsight.operators import profiles
+    rows = review_segmentation.review_cluster_personas(spark, sf01, _tmp()).collect()
+    names = {profiles.ENTHUSIASTIC, profiles.CRITICAL, profiles.HELPFUL, profiles.QUICK_VERIFIED,
+             profiles.MINIMAL, profiles.BALANCED}
+    assert 1 <= len(rows) <= 4
+    assert all(r.cluster_name in names for r in rows)
+    assert all(0 <= r.verified_pct <= 100 for r in rows)
+
+
+def test_user_segment_summary(spark, sf01):
+    rows = user_segmentation.user_segment_summary(spark, sf01, _tmp()).collect()
+    users_total = len(duck(sf01, user_reports.USER_FEATURES_BY_IMPRESSION_SQL))
+    assert sum(r.num_users for r in rows) == users_total
+    assert len(rows) <= 4
