@@ -83,6 +83,7 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K) -> Data
               os.path.join(out, "cluster_personas"), single_file=True)
     result = labelled.select("review_id", "user_id", "parent_asin", "rating", "cluster", "text")
     export_labelled_reviews(result, os.path.join(out, "clustered_reviews"))
+    laid.unpersist()
     return result
 
 

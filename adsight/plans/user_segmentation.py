@@ -91,7 +91,10 @@ def user_segment_training(spark: SparkSession, tables: str, output_dir: str | No
     fitted = clustering.fit_pipeline(laid, FEATURES, scale=False)
     clustering.save_clusters(fitted, os.path.join(out, "model"))
     labelled = fitted.label(laid)
-    return _cluster_report(fitted, labelled)
+    report = _cluster_report(fitted, labelled)
+    # The layout stays readable from its checkpoint once the cached copy is released.
+    laid.unpersist()
+    return report
 
 
 def user_segmentation(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
@@ -110,6 +113,7 @@ def user_segmentation(spark: SparkSession, tables: str, output_dir: str | None =
     write_parquet(labelled.select("uuid", "prediction"), os.path.join(out, "customer_segments"))
     labels = read_parquet(spark, os.path.join(out, "customer_segments"))
     export_segment_summary(laid, labels, os.path.join(out, "segment_summary"))
+    laid.unpersist()
     return laid.select("uuid", *FEATURES).join(labels, "uuid")
 
 
@@ -129,6 +133,7 @@ def model_save_reload(spark: SparkSession, tables: str, output_dir: str | None =
     before = fitted.label(laid, "before").select("uuid", "before")
     after = reloaded.label(laid, "prediction").select("uuid", "prediction")
     changed = before.join(after, "uuid").where(~F.col("before").eqNullSafe(F.col("prediction"))).count()
+    laid.unpersist()
     if changed:
         raise RuntimeError(f"{changed} users changed label after the model round trip")
     return after
