@@ -69,5 +69,4 @@ def test_positions_are_global_and_distributed(spark):
     plan = ranked._jdf.queryExecution().executedPlan().toString()
     # Row-level numbering is partitioned by range; only the per-partition
     # sizes (one row per partition) meet in a single partition.
-    assert "rangepartitioning" in plan
-    assert "partitionspecdefinition" not in plan.lower() or "_range_part" in plan
+    assert "windowspecdefinition(_range_part" in plan
