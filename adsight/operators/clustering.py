@@ -174,10 +174,22 @@ def silhouette(df: DataFrame, features_col: str, label_col: str) -> float:
 
 
 def elbow_costs(df: DataFrame, features_col: str, ks: range = range(2, 11), seed: int = SEED,
-                max_iter: int = MAX_ITER, tol: float = TOL) -> list[tuple[int, float]]:
-    """Training cost for each k on one laid-out, persisted input."""
-    costs = []
-    for k in ks:
+                max_iter: int = MAX_ITER, tol: float = TOL, parallelism: int = 3) -> list[tuple[int, float]]:
+    """Training cost for each k on one laid-out, persisted input.
+
+    The fits are independent, so up to ``parallelism`` of them are submitted
+    at once from driver threads; each fit is itself a distributed job, and
+    running several keeps the cluster busy during the small per-iteration
+    jobs of K-means.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark import inheritable_thread_target
+
+    @inheritable_thread_target(df.sparkSession)
+    def fit(k: int) -> tuple[int, float]:
         model = kmeans(features_col, k, seed, max_iter, tol).fit(df)
-        costs.append((k, float(model.summary.trainingCost)))
-    return costs
+        return k, float(model.summary.trainingCost)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(fit, list(ks)))

@@ -1,0 +1,51 @@
+"""Small frame helpers shared by the jobs: projection, renames and casts,
+null handling and explicit-key previews."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from adsight.operators.ordering import top_n
+from adsight.sources.tables import require_columns, select_present
+
+
+def rename_and_cast(df: DataFrame, renames: dict[str, str] | None = None,
+                    casts: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns, then cast the named ones (e.g. ``{"clicked": "int"}``)."""
+    out = df.withColumnsRenamed(renames) if renames else df
+    if casts:
+        out = out.withColumns({c: F.col(c).cast(t) for c, t in casts.items()})
+    return out
+
+
+def fill_zero(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace NULL by 0 in the listed numeric columns."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in columns})
+
+
+def drop_incomplete(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Drop rows with a NULL, or a NaN in a floating column, in any listed column."""
+    require_columns(df, columns)
+    types = dict(df.dtypes)
+    keep = F.lit(True)
+    for c in columns:
+        ok = F.col(c).isNotNull()
+        if types[c] in ("double", "float"):
+            ok = ok & ~F.isnan(F.col(c))
+        keep = keep & ok
+    return df.where(keep)
+
+
+def filter_clicked(impressions: DataFrame) -> DataFrame:
+    """Impressions that were clicked."""
+    return impressions.where(F.col("clicked") == 1)
+
+
+def head_rows(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
+    """The first ``n`` rows by an explicit key, with their position."""
+    return top_n(df, [F.col(c).asc_nulls_last() for c in order_by], n)
+
+
+__all__ = ["rename_and_cast", "fill_zero", "drop_incomplete", "filter_clicked", "head_rows",
+           "select_present", "require_columns"]
