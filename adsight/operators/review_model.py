@@ -18,7 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adsight.functions.numbers import strict_decimal
+from adsight.functions.numbers import repair_price_text, strict_decimal
 from adsight.operators import reviews as rv
 
 BASE_FEATURES = [
@@ -41,23 +41,35 @@ class _FeatureParams(Params):
                            typeConverter=TypeConverters.toListString)
     categoryNames = Param(Params._dummy(), "categoryNames", "indicator column names",
                           typeConverter=TypeConverters.toListString)
+    repairPrices = Param(Params._dummy(), "repairPrices",
+                         "repair free-text prices (keep digits and the first dot) before coercion",
+                         typeConverter=TypeConverters.toBoolean)
+
+
+def repaired_price_text(dataset: DataFrame) -> DataFrame:
+    """Replace ``price`` by its lossy repair, written as plain decimal text."""
+    as_decimal = repair_price_text("price").try_cast("decimal(38,10)")
+    return dataset.withColumn("price", as_decimal.cast("string"))
 
 
 class ReviewFeaturizer(Estimator, _FeatureParams, DefaultParamsReadable, DefaultParamsWritable):
     """Estimator of the review feature constants."""
 
-    def __init__(self, topCategories: int = rv.TOP_CATEGORIES):
+    def __init__(self, topCategories: int = rv.TOP_CATEGORIES, repairPrices: bool = False):
         super().__init__()
-        self._setDefault(topCategories=rv.TOP_CATEGORIES)
-        self._set(topCategories=topCategories)
+        self._setDefault(topCategories=rv.TOP_CATEGORIES, repairPrices=False)
+        self._set(topCategories=topCategories, repairPrices=repairPrices)
 
     def _fit(self, dataset: DataFrame) -> "ReviewFeatureModel":
+        repair = self.getOrDefault(self.repairPrices)
+        if repair:
+            dataset = repaired_price_text(dataset)
         median = rv.median_price(dataset).collect()[0]["median_price"]
         cats = rv.fit_categories(dataset, self.getOrDefault(self.topCategories))
         model = ReviewFeatureModel()
         model._set(medianPrice=float("nan") if median is None else float(median),
                    categoryValues=[v for _, v, _ in cats], categoryNames=[n for _, _, n in cats],
-                   topCategories=self.getOrDefault(self.topCategories))
+                   topCategories=self.getOrDefault(self.topCategories), repairPrices=repair)
         return model
 
 
@@ -66,6 +78,7 @@ class ReviewFeatureModel(Model, _FeatureParams, DefaultParamsReadable, DefaultPa
 
     def __init__(self):
         super().__init__()
+        self._setDefault(repairPrices=False)
 
     def feature_columns(self) -> list[str]:
         return BASE_FEATURES + list(self.getOrDefault(self.categoryNames))
@@ -73,6 +86,8 @@ class ReviewFeatureModel(Model, _FeatureParams, DefaultParamsReadable, DefaultPa
     def _transform(self, dataset: DataFrame) -> DataFrame:
         median = self.getOrDefault(self.medianPrice)
         m = F.lit(None).cast("double") if math.isnan(median) else F.lit(median)
+        if self.getOrDefault(self.repairPrices):
+            dataset = repaired_price_text(dataset)
         df = rv.text_lengths(dataset)
         df = rv.log_features(df)
         df = rv.rating_deviation(df)

@@ -104,3 +104,12 @@ def with_feature_array(features: DataFrame, columns: list[str] = FEATURE_COLUMNS
                        name: str = "features") -> DataFrame:
     """Add the listed numeric columns as one ``array<double>`` column."""
     return features.withColumn(name, F.array(*[F.col(c).cast("double") for c in columns]))
+
+
+def user_features(displays: DataFrame, impressions: DataFrame, grain: str = "display") -> DataFrame:
+    """Per-user features at the ``display`` or the ``impression`` grain."""
+    if grain == "display":
+        return user_features_by_display(displays, impressions)
+    if grain == "impression":
+        return user_features_by_impression(displays, impressions)
+    raise ValueError(f"unknown grain {grain!r}: use 'display' or 'impression'")

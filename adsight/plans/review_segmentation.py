@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.operators import clustering, profiles
-from adsight.operators import reviews as rv
 from adsight.operators.review_model import COMPLETENESS_FEATURES, ReviewFeaturizer
 from adsight.session import work_folder
 from adsight.sources.sinks import write_csv
@@ -33,6 +32,17 @@ def complete_filter() -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT * FROM __THIS__ WHERE {cond}")
 
 
+def drop_report(scored: DataFrame) -> DataFrame:
+    """Rows in total, with complete features, dropped, and without a usable price."""
+    complete = F.lit(True)
+    for c in COMPLETENESS_FEATURES:
+        complete = complete & F.col(c).isNotNull()
+    return (scored.agg(F.count(F.lit(1)).alias("rows_total"), F.count_if(complete).alias("rows_complete"),
+                       F.count_if(F.col("log_price").isNull()).alias("rows_no_price"))
+            .select("rows_total", "rows_complete", (F.col("rows_total") - F.col("rows_complete")).alias("rows_dropped"),
+                    "rows_no_price"))
+
+
 def export_labelled_reviews(labelled: DataFrame, path: str) -> None:
     """Write every labelled review as CSV that reads back to the same rows."""
     write_csv(labelled.select(*LABELLED_COLUMNS), path)
@@ -58,13 +68,17 @@ def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, schema=LABELLED_SCHEMA, multiline=True)
 
 
-def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K) -> DataFrame:
-    """Cluster reviews and write the reports; returns the labelled complete rows."""
+def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_prices: bool = False) -> DataFrame:
+    """Cluster reviews and write the reports; returns the labelled complete rows.
+
+    With ``repair_prices`` free-text prices are repaired before they are
+    coerced, so reviews listing '$12.50' keep a price instead of dropping out.
+    """
     spark = reviews.sparkSession
-    featurizer = ReviewFeaturizer().fit(reviews)
+    featurizer = ReviewFeaturizer(repairPrices=repair_prices).fit(reviews)
     keep = complete_filter()
     featured = keep.transform(featurizer.transform(reviews))
-    write_csv(rv.feature_drop_report(reviews), os.path.join(out, "dropped_rows"), single_file=True)
+    write_csv(drop_report(featurizer.transform(reviews)), os.path.join(out, "dropped_rows"), single_file=True)
 
     feature_cols = featurizer.feature_columns()
     laid = clustering.fit_layout(featured, "review_id")

@@ -80,16 +80,27 @@ def export_final_user_report(features: DataFrame, labels: DataFrame, path: str)
     return report
 
 
+def segment_users(features: DataFrame, out: str, scale: bool = True, k: int = clustering.K,
+                  seed: int = clustering.SEED) -> tuple[clustering.FittedClusters, DataFrame]:
+    """Cluster users on seen / clicks / rate and save the pipeline under ``out/model``.
+
+    Returns the fitted clusters and the reproducibly laid-out, checkpointed
+    and persisted features they were fitted on (release with ``unpersist``).
+    """
+    laid = clustering.fit_layout(features, "uuid")
+    fitted = clustering.fit_pipeline(laid, FEATURES, scale=scale, k=k, seed=seed)
+    clustering.save_clusters(fitted, os.path.join(out, "model"))
+    return fitted, laid
+
+
 def user_segment_training(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Fit K-means (k=4) on unscaled display-grain features, save it, report centres.
 
     One row per returned centre with its size and the training cost.
     """
     out = _out(spark, "user-segment-training", output_dir)
-    features = users.user_features_by_display(_displays(spark, tables), _impressions(spark, tables))
-    laid = clustering.fit_layout(features, "uuid")
-    fitted = clustering.fit_pipeline(laid, FEATURES, scale=False)
-    clustering.save_clusters(fitted, os.path.join(out, "model"))
+    features = users.user_features(_displays(spark, tables), _impressions(spark, tables), "display")
+    fitted, laid = segment_users(features, out, scale=False)
     labelled = fitted.label(laid)
     report = _cluster_report(fitted, labelled)
     # The layout stays readable from its checkpoint once the cached copy is released.
@@ -105,10 +116,8 @@ def user_segmentation(spark: SparkSession, tables: str, output_dir: str | None =
     with unscaled features and label.
     """
     out = _out(spark, "user-segmentation", output_dir)
-    features = users.user_features_by_impression(_displays(spark, tables), _impressions(spark, tables))
-    laid = clustering.fit_layout(features, "uuid")
-    fitted = clustering.fit_pipeline(laid, FEATURES, scale=True)
-    clustering.save_clusters(fitted, os.path.join(out, "model"))
+    features = users.user_features(_displays(spark, tables), _impressions(spark, tables), "impression")
+    fitted, laid = segment_users(features, out, scale=True)
     labelled = fitted.label(laid).select("uuid", *FEATURES, "prediction")
     write_parquet(labelled.select("uuid", "prediction"), os.path.join(out, "customer_segments"))
     labels = read_parquet(spark, os.path.join(out, "customer_segments"))
@@ -124,11 +133,9 @@ def model_save_reload(spark: SparkSession, tables: str, output_dir: str | None =
     model.
     """
     out = _out(spark, "user-model", output_dir)
-    features = users.user_features_by_display(_displays(spark, tables), _impressions(spark, tables))
-    laid = clustering.fit_layout(features, "uuid")
-    fitted = clustering.fit_pipeline(laid, FEATURES, scale=False)
+    features = users.user_features(_displays(spark, tables), _impressions(spark, tables), "display")
+    fitted, laid = segment_users(features, out, scale=False)
     path = os.path.join(out, "model")
-    clustering.save_clusters(fitted, path)
     reloaded = clustering.load_clusters(path)
     before = fitted.label(laid, "before").select("uuid", "before")
     after = reloaded.label(laid, "prediction").select("uuid", "prediction")

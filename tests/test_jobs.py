@@ -189,3 +189,22 @@ def test_user_segment_summary(spark, sf01):
     users_total = len(duck(sf01, user_reports.USER_FEATURES_BY_IMPRESSION_SQL))
     assert sum(r.num_users for r in rows) == users_total
     assert len(rows) <= 4
+
+
+def test_review_drop_report_matches_sql(spark, sf01):
+    from adsight.operators.review_model import ReviewFeaturizer
+    from adsight.plans.review_reports import FEATURE_DROP_REPORT_SQL
+    reviews = spark.read.parquet(f"{sf01}/reviews.parquet")
+    scored = ReviewFeaturizer().fit(reviews).transform(reviews)
+    check_against_sql(review_segmentation.drop_report(scored), sf01, FEATURE_DROP_REPORT_SQL)
+
+
+def test_price_repair_option_keeps_more_reviews(spark, sf01):
+    from adsight.operators.review_model import ReviewFeaturizer
+    reviews = spark.read.parquet(f"{sf01}/reviews.parquet")
+    plain = review_segmentation.drop_report(ReviewFeaturizer().fit(reviews).transform(reviews)).collect()[0]
+    model = ReviewFeaturizer(repairPrices=True).fit(reviews)
+    repaired = review_segmentation.drop_report(model.transform(reviews)).collect()[0]
+    assert repaired.rows_complete > plain.rows_complete
+    assert repaired.rows_no_price < plain.rows_no_price
+    assert model.getOrDefault(model.repairPrices)
