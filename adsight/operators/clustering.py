@@ -116,6 +116,17 @@ def fit_pipeline(df: DataFrame, columns: list[str], scale: bool, k: int = K, see
     return FittedClusters(model, order, centres, float(km.summary.trainingCost))
 
 
+def exact_cost(fitted: FittedClusters, df: DataFrame) -> float:
+    """Sum of squared distances to the nearest final centre, in the model's space.
+
+    MLlib's summary cost is accumulated before the last centre update; this
+    pass measures the returned centres themselves.
+    """
+    vectors = fitted.model.transform(df).select(as_array("features").alias("_v"))
+    row = cost_to_centres(vectors, "_v", fitted.centres).collect()[0]
+    return float(row["cost"] or 0.0)
+
+
 def load_clusters(path: str) -> FittedClusters:
     """Load a saved pipeline; the renumbering is recomputed from its centres."""
     model = PipelineModel.load(path)

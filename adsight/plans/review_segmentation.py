@@ -88,7 +88,7 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
 
     labelled = fitted.label(laid, "cluster")
     score = clustering.silhouette(labelled, "features", "cluster")
-    spark.createDataFrame([(score, fitted.cost, len(fitted.centres))],
+    spark.createDataFrame([(score, clustering.exact_cost(fitted, laid), len(fitted.centres))],
                           "silhouette double, training_cost double, clusters int") \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "scores"))
     write_csv(profiles.cluster_profiles(labelled).orderBy("cluster"), os.path.join(out, "cluster_profiles"),

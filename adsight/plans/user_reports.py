@@ -47,8 +47,14 @@ def user_features_by_impression(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def user_vectors(spark: SparkSession, tables: str) -> DataFrame:
-    """Display-grain features packed as ``features = [seen, clicks, rate]``."""
-    return users.with_feature_array(user_features(spark, tables)).select("uuid", "features")
+    """Display-grain features packed as ``features = [seen, clicks, rate]``.
+
+    Packed by the same assembler the models use, which raises on a NULL or
+    NaN component instead of passing it on.
+    """
+    from adsight.operators import clustering
+    vec = clustering.assembler(users.FEATURE_COLUMNS, "_vec").transform(user_features(spark, tables))
+    return vec.select("uuid", clustering.as_array("_vec").alias("features"))
 
 
 # Display-grain user features in SQL: display rows and clicked-impression pairs per uuid.

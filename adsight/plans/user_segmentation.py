@@ -49,7 +49,7 @@ def user_features_by_impression_job(spark: SparkSession, tables: str,
     return read_parquet(spark, out).select("uuid", *FEATURES)
 
 
-def _cluster_report(fitted: clustering.FittedClusters, labelled: DataFrame) -> DataFrame:
+def _cluster_report(fitted: clustering.FittedClusters, labelled: DataFrame, cost: float) -> DataFrame:
     spark = labelled.sparkSession
     sizes = labelled.groupBy("prediction").agg(F.count(F.lit(1)).alias("size"))
     # At most k rows: the fitted centres.
@@ -59,7 +59,7 @@ def _cluster_report(fitted: clustering.FittedClusters, labelled: DataFrame) -> D
     return (centres.join(sizes.withColumnRenamed("prediction", "cluster"), "cluster", "left")
             .select("cluster", F.coalesce(F.col("size"), F.lit(0)).cast("long").alias("size"),
                     "center_ads_seen", "center_clicks", "center_ctr",
-                    F.lit(fitted.cost).alias("cost")))
+                    F.lit(cost).alias("cost")))
 
 
 def export_segment_summary(features: DataFrame, labels: DataFrame, path: str) -> DataFrame:
@@ -102,7 +102,7 @@ def user_segment_training(spark: SparkSession, tables: str, output_dir: str | No
     features = users.user_features(_displays(spark, tables), _impressions(spark, tables), "display")
     fitted, laid = segment_users(features, out, scale=False)
     labelled = fitted.label(laid)
-    report = _cluster_report(fitted, labelled)
+    report = _cluster_report(fitted, labelled, clustering.exact_cost(fitted, laid))
     # The layout stays readable from its checkpoint once the cached copy is released.
     laid.unpersist()
     return report

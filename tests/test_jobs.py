@@ -89,7 +89,7 @@ def test_user_segment_training_laws(spark, sf01):
     nearest = d2.argmin(axis=1)
     assert [int((nearest == i).sum()) for i in range(len(report))] == [r["size"] for r in report]
     cost = d2.min(axis=1).sum()
-    assert math.isclose(report[0]["cost"], cost, rel_tol=1e-6)
+    assert math.isclose(report[0]["cost"], cost, rel_tol=1e-9)
     single = ((points - points.mean(axis=0)) ** 2).sum()
     assert cost <= single
     assert os.path.isdir(os.path.join(out, "model"))
