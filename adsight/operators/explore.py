@@ -88,6 +88,11 @@ def review_explorer(labelled: DataFrame, cluster: int, low: float, high: float,
     return first.select("review_id", "user_id", "rating", "cluster", "text", total.alias("matches"))
 
 
+def explorer_matches(labelled: DataFrame, cluster: int | None, low: float, high: float, keyword: str) -> DataFrame:
+    """All rows passing the explorer filters."""
+    return labelled.where(explorer_predicate(cluster, low, high, keyword))
+
+
 def top_words(reviews: DataFrame, n: int = 20, max_rows: int | None = None,
               key: str = "review_id") -> DataFrame:
     """The ``n`` most frequent tokens, counting every occurrence; ties by word.
