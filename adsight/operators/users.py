@@ -68,36 +68,60 @@ def clicks_per_user(displays: DataFrame, impressions: DataFrame) -> DataFrame:
             .groupBy("uuid").agg(F.sum("display_clicks").cast("long").alias("total_clicks")))
 
 
+def display_facts(displays: DataFrame, impressions: DataFrame) -> DataFrame:
+    """One row per (display_id, uuid) of the display log with the figures of its display.
+
+    ``display_rows`` counts the display rows, and ``impression_rows``,
+    ``clicked_sum`` and ``click_rows`` describe the impressions of that
+    display_id (0 when it has none).  Every per-user feature is a sum over
+    these rows, so this table can be written once and shared by all user
+    reports.  The displays are hash partitioned on display_id before being
+    grouped, which lets the join with the per-display impression figures
+    reuse that partitioning instead of shuffling again.
+    """
+    require_columns(displays, ["display_id", "uuid"], "displays")
+    require_columns(impressions, ["display_id", "clicked"], "impressions")
+    per_display = (impressions.groupBy("display_id")
+                   .agg(F.count(F.lit(1)).alias("impression_rows"),
+                        F.coalesce(F.sum("clicked"), F.lit(0)).cast("long").alias("clicked_sum"),
+                        F.count_if(F.col("clicked") == 1).alias("click_rows")))
+    shown = (displays.select("display_id", "uuid").repartition("display_id")
+             .groupBy("display_id", "uuid").agg(F.count(F.lit(1)).alias("display_rows")))
+    return (shown.join(per_display, "display_id", "left")
+            .fillna(0, subset=["impression_rows", "clicked_sum", "click_rows"]))
+
+
+def user_features_from_facts(facts: DataFrame, grain: str = "display",
+                             smoothing: float = IMPRESSION_SMOOTHING) -> DataFrame:
+    """Per-user features from a display facts table, at either grain."""
+    known = facts.where(F.col("uuid").isNotNull())
+    if grain == "display":
+        users = known.groupBy("uuid").agg(
+            F.sum("display_rows").cast("long").alias("total_ads_seen"),
+            F.sum(F.col("display_rows") * F.col("click_rows")).cast("long").alias("total_clicks"))
+        return users.withColumn("click_through_rate", click_through_rate("total_clicks", "total_ads_seen"))
+    if grain == "impression":
+        users = known.where(F.col("impression_rows") > 0).groupBy("uuid").agg(
+            F.sum(F.col("display_rows") * F.col("impression_rows")).cast("long").alias("total_ads_seen"),
+            F.sum(F.col("display_rows") * F.col("clicked_sum")).cast("long").alias("total_clicks"))
+        return users.withColumn("click_through_rate",
+                                click_through_rate("total_clicks", "total_ads_seen", smoothing=smoothing))
+    raise ValueError(f"unknown grain {grain!r}: use 'display' or 'impression'")
+
+
 def user_features_by_display(displays: DataFrame, impressions: DataFrame) -> DataFrame:
     """Display-grain features for every non-null uuid of the display log.
 
     ``total_clicks`` counts (clicked impression, display row) pairs on
     display_id; users without clicks get 0 and the rate is never clamped.
     """
-    require_columns(displays, ["display_id", "uuid"], "displays")
-    require_columns(impressions, ["display_id", "clicked"], "impressions")
-    per_display = clicks_per_display(impressions)
-    joined = (displays.where(F.col("uuid").isNotNull()).select("display_id", "uuid")
-              .join(per_display, "display_id", "left"))
-    users = joined.groupBy("uuid").agg(
-        F.count(F.lit(1)).alias("total_ads_seen"),
-        F.coalesce(F.sum("display_clicks"), F.lit(0)).cast("long").alias("total_clicks"))
-    return users.withColumn("click_through_rate", click_through_rate("total_clicks", "total_ads_seen"))
+    return user_features_from_facts(display_facts(displays, impressions), "display")
 
 
 def user_features_by_impression(displays: DataFrame, impressions: DataFrame,
                                 smoothing: float = IMPRESSION_SMOOTHING) -> DataFrame:
     """Impression-grain features for users with at least one display x impression pair."""
-    require_columns(displays, ["display_id", "uuid"], "displays")
-    require_columns(impressions, ["display_id", "clicked"], "impressions")
-    per_display = impressions_per_display(impressions)
-    joined = (displays.where(F.col("uuid").isNotNull()).select("display_id", "uuid")
-              .join(per_display, "display_id"))
-    users = joined.groupBy("uuid").agg(
-        F.sum("display_impressions").cast("long").alias("total_ads_seen"),
-        F.sum("display_clicked").cast("long").alias("total_clicks"))
-    return users.withColumn("click_through_rate",
-                            click_through_rate("total_clicks", "total_ads_seen", smoothing=smoothing))
+    return user_features_from_facts(display_facts(displays, impressions), "impression", smoothing)
 
 
 def with_feature_array(features: DataFrame, columns: list[str] = FEATURE_COLUMNS,

@@ -46,6 +46,11 @@ def user_features_by_impression(spark: SparkSession, tables: str) -> DataFrame:
     return users.user_features_by_impression(_displays(spark, tables), _impressions(spark, tables))
 
 
+def display_facts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per (display_id, uuid): display rows and the display's impression figures."""
+    return users.display_facts(_displays(spark, tables), _impressions(spark, tables))
+
+
 def user_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Display-grain features packed as ``features = [seen, clicks, rate]``.
 
@@ -112,3 +117,15 @@ ASSEMBLE_USER_VECTORS_SQL = f"""
 SELECT uuid, [CAST(total_ads_seen AS DOUBLE), CAST(total_clicks AS DOUBLE), click_through_rate] AS features
 FROM ({USER_FEATURES_SQL}) f
 """
+
+DISPLAY_FACTS_SQL = """
+WITH i AS (SELECT display_id, COUNT(*) AS impression_rows, CAST(COALESCE(SUM(clicked), 0) AS BIGINT) AS clicked_sum,
+                  COUNT(*) FILTER (WHERE clicked = 1) AS click_rows
+           FROM impressions GROUP BY display_id),
+     d AS (SELECT display_id, uuid, COUNT(*) AS display_rows FROM displays GROUP BY display_id, uuid)
+SELECT d.display_id, d.uuid, CAST(d.display_rows AS BIGINT) AS display_rows,
+       CAST(COALESCE(i.impression_rows, 0) AS BIGINT) AS impression_rows,
+       CAST(COALESCE(i.clicked_sum, 0) AS BIGINT) AS clicked_sum,
+       CAST(COALESCE(i.click_rows, 0) AS BIGINT) AS click_rows
+FROM d LEFT JOIN i ON i.display_id = d.display_id
+"""

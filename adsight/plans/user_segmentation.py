@@ -40,6 +40,15 @@ def user_features_job(spark: SparkSession, tables: str, output_dir: str | None =
     return written.select("uuid", *FEATURES, clustering.as_array("features").alias("features"))
 
 
+def display_facts_job(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Write the per-display facts table that every per-user report can start from."""
+    out = os.path.join(_out(spark, "display-facts", output_dir), "display_facts")
+    displays = read_table(spark, tables, "displays", ["display_id", "uuid"], verify=True)
+    impressions = read_table(spark, tables, "impressions", ["display_id", "clicked"], verify=True)
+    write_parquet(users.display_facts(displays, impressions), out)
+    return read_parquet(spark, out)
+
+
 def user_features_by_impression_job(spark: SparkSession, tables: str,
                                     output_dir: str | None = None) -> DataFrame:
     """Write the impression-grain user features table and return it."""

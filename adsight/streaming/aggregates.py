@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.functions.numbers import click_through_rate
+from adsight.operators.users import user_features_from_facts
 from adsight.sources.schemas import DISPLAYS, IMPRESSIONS
 from adsight.streaming.changelog import batch_writer, latest, run_to_end
 
 AD_STATE = "ad_id long, total_views long, total_clicks long"
-DISPLAY_STATE = "display_id long, uuid string, display_rows long, display_clicks long"
+DISPLAY_STATE = ("display_id long, uuid string, display_rows long, impression_rows long, clicked_sum long, "
+                 "click_rows long")
 
 
 def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
@@ -55,12 +57,22 @@ def ad_stats_stream(impressions: DataFrame) -> DataFrame:
 
 
 def display_contributions(displays: DataFrame, impressions: DataFrame) -> DataFrame:
-    """Streaming per-display state: its uuid, display rows and clicked impressions."""
-    d = displays.select("display_id", "uuid", F.lit(1).cast("long").alias("d"), F.lit(0).cast("long").alias("c"))
-    i = impressions.select("display_id", F.lit(None).cast("string").alias("uuid"), F.lit(0).cast("long").alias("d"),
+    """Streaming per-display facts: uuid, display rows and the display's impression figures.
+
+    Impressions carry no uuid, so the state is keyed by display_id alone and
+    takes the uuid of its display rows; display rows sharing a display_id
+    are copies of one another, so they agree on it.
+    """
+    zero = F.lit(0).cast("long")
+    d = displays.select("display_id", "uuid", F.lit(1).cast("long").alias("d"), zero.alias("i"),
+                        zero.alias("s"), zero.alias("c"))
+    i = impressions.select("display_id", F.lit(None).cast("string").alias("uuid"), zero.alias("d"),
+                           F.lit(1).cast("long").alias("i"),
+                           F.coalesce(F.col("clicked"), F.lit(0)).cast("long").alias("s"),
                            F.when(F.col("clicked") == 1, 1).otherwise(0).cast("long").alias("c"))
     return (d.unionByName(i).groupBy("display_id")
-            .agg(F.max("uuid").alias("uuid"), F.sum("d").alias("display_rows"), F.sum("c").alias("display_clicks")))
+            .agg(F.max("uuid").alias("uuid"), F.sum("d").alias("display_rows"), F.sum("i").alias("impression_rows"),
+                 F.sum("s").alias("clicked_sum"), F.sum("c").alias("click_rows")))
 
 
 def run_ad_stats_stream(spark: SparkSession, impressions_path: str, sink: str, checkpoint: str,
@@ -87,14 +99,10 @@ def run_display_stream(spark: SparkSession, displays_path: str, impressions_path
                .option("checkpointLocation", checkpoint))
 
 
-def current_user_features(spark: SparkSession, sink: str) -> DataFrame:
-    """Per-user features from the current per-display table."""
+def current_user_features(spark: SparkSession, sink: str, grain: str = "display") -> DataFrame:
+    """Per-user features (either grain) from the current per-display table."""
     per_display = latest(spark, sink, "display_id", DISPLAY_STATE)
-    users = (per_display.where(F.col("uuid").isNotNull() & (F.col("display_rows") > 0))
-             .groupBy("uuid")
-             .agg(F.sum("display_rows").cast("long").alias("total_ads_seen"),
-                  F.sum(F.col("display_rows") * F.col("display_clicks")).cast("long").alias("total_clicks")))
-    return users.withColumn("click_through_rate", click_through_rate("total_clicks", "total_ads_seen"))
+    return user_features_from_facts(per_display.where(F.col("display_rows") > 0), grain)
 
 
 def stream_folders(base: str) -> tuple[str, str]:

@@ -56,7 +56,9 @@ def test_user_features_stream_with_late_displays(spark, sf001):
     agg.run_display_stream(spark, d_feed, i_feed, sink, checkpoint, max_files_per_trigger=1)
     _publish(d_chunks, d_feed, 3)
     agg.run_display_stream(spark, d_feed, i_feed, sink, checkpoint, max_files_per_trigger=1)
+    displays = spark.read.parquet(f"{sf001}/displays.parquet")
+    impressions = spark.read.parquet(f"{sf001}/impressions.parquet")
     got = rows_of(agg.current_user_features(spark, sink))
-    expected = rows_of(users.user_features_by_display(spark.read.parquet(f"{sf001}/displays.parquet"),
-                                                      spark.read.parquet(f"{sf001}/impressions.parquet")))
-    assert_same_rows(got, expected)
+    assert_same_rows(got, rows_of(users.user_features_by_display(displays, impressions)))
+    got = rows_of(agg.current_user_features(spark, sink, "impression"))
+    assert_same_rows(got, rows_of(users.user_features_by_impression(displays, impressions)))

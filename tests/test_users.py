@@ -12,6 +12,7 @@ CASES = [
     (q.attribute_clicks, q.ATTRIBUTE_CLICKS_SQL),
     (q.impression_log, q.IMPRESSION_LOG_SQL),
     (q.user_vectors, q.ASSEMBLE_USER_VECTORS_SQL),
+    (q.display_facts, q.DISPLAY_FACTS_SQL),
 ]
 
 
@@ -44,3 +45,13 @@ def test_impression_grain_hand_case(spark):
     d, i = _hand(spark)
     got = rows_of(users.user_features_by_impression(d, i))
     assert_same_rows(got, [("a", 4, 1, 1 / (4 + 1e-6)), ("b", 2, 2, 2 / (2 + 1e-6))])
+
+
+def test_both_grains_from_one_facts_table(spark):
+    d, i = _hand(spark)
+    facts = users.display_facts(d, i).cache()
+    assert_same_rows(rows_of(users.user_features_from_facts(facts, "display")),
+                     [("a", 2, 1, 0.5), ("b", 1, 2, 2.0), ("c", 1, 0, 0.0)])
+    assert_same_rows(rows_of(users.user_features_from_facts(facts, "impression")),
+                     [("a", 4, 1, 1 / (4 + 1e-6)), ("b", 2, 2, 2 / (2 + 1e-6))])
+    facts.unpersist()
