@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from adsight.operators import clustering, profiles
 from adsight.operators.review_model import COMPLETENESS_FEATURES, ReviewFeaturizer
 from adsight.session import work_folder
-from adsight.sources.sinks import write_csv
-from adsight.sources.tables import read_csv, read_table
+from adsight.sources.sinks import write_csv, write_parquet
+from adsight.sources.tables import read_csv, read_parquet, read_table
 
 LABELLED_COLUMNS = ["user_id", "parent_asin", "rating", "cluster", "text"]
+PROFILE_INPUT = ["review_id", "user_id", "parent_asin", "rating", "cluster", "text", "helpful_vote",
+                 "verified_purchase", "price"]
 EXTRACT_COLUMNS = ["review_id", "user_id", "parent_asin", "rating", "text"]
 LABELLED_SCHEMA = "user_id string, parent_asin string, rating double, cluster int, text string"
 EXTRACT_SCHEMA = "review_id bigint, user_id string, parent_asin string, rating double, text string, cluster int"
@@ -81,13 +83,20 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
     write_csv(drop_report(featurizer.transform(reviews)), os.path.join(out, "dropped_rows"), single_file=True)
 
     feature_cols = featurizer.feature_columns()
-    laid = clustering.fit_layout(featured, "review_id")
+    # Only the key and the numeric features are laid out, checkpointed and
+    # cached for the iterations; the wide rows (with their text) are labelled
+    # afterwards by applying the fitted stages.
+    laid = clustering.fit_layout(featured.select("review_id", *feature_cols), "review_id")
     fitted = clustering.fit_pipeline(laid, feature_cols, scale=True, k=k, handle_invalid="skip")
     model = PipelineModel(stages=[featurizer, keep, *fitted.model.stages])
     model.write().overwrite().save(os.path.join(out, "model"))
 
-    labelled = fitted.label(laid, "cluster")
-    score = clustering.silhouette(labelled, "features", "cluster")
+    score = clustering.silhouette(fitted.label(laid, "cluster"), "features", "cluster")
+    # Label the wide rows once and keep them as a table; every report below
+    # reads that table instead of recomputing the features.
+    labelled_path = os.path.join(out, "labelled_reviews")
+    write_parquet(fitted.label(featured, "cluster").select(*PROFILE_INPUT), labelled_path)
+    labelled = read_parquet(spark, labelled_path)
     spark.createDataFrame([(score, clustering.exact_cost(fitted, laid), len(fitted.centres))],
                           "silhouette double, training_cost double, clusters int") \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "scores"))
