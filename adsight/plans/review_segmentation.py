@@ -78,26 +78,27 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
     """
     spark = reviews.sparkSession
     featurizer = ReviewFeaturizer(repairPrices=repair_prices).fit(reviews)
+    # Features are computed once (one pass with the per-author join) and kept
+    # as a table; the reports and the fit read only the columns they need.
+    scored_path = os.path.join(out, "featured_reviews")
+    write_parquet(featurizer.transform(reviews), scored_path)
+    scored = read_parquet(spark, scored_path)
+    write_csv(drop_report(scored), os.path.join(out, "dropped_rows"), single_file=True)
     keep = complete_filter()
-    featured = keep.transform(featurizer.transform(reviews))
-    write_csv(drop_report(featurizer.transform(reviews)), os.path.join(out, "dropped_rows"), single_file=True)
+    featured = keep.transform(scored)
 
     feature_cols = featurizer.feature_columns()
     # Only the key and the numeric features are laid out, checkpointed and
     # cached for the iterations; the wide rows (with their text) are labelled
-    # afterwards by applying the fitted stages.
+    # afterwards by applying the fitted stages to the feature table.
     laid = clustering.fit_layout(featured.select("review_id", *feature_cols), "review_id")
     fitted = clustering.fit_pipeline(laid, feature_cols, scale=True, k=k, handle_invalid="skip")
     model = PipelineModel(stages=[featurizer, keep, *fitted.model.stages])
     model.write().overwrite().save(os.path.join(out, "model"))
 
     score = clustering.silhouette(fitted.label(laid, "cluster"), "features", "cluster")
-    # Label the wide rows once and keep them as a table; every report below
-    # reads that table instead of recomputing the features.
-    labelled_path = os.path.join(out, "labelled_reviews")
-    write_parquet(fitted.label(featured, "cluster").select(*PROFILE_INPUT), labelled_path)
-    labelled = read_parquet(spark, labelled_path)
-    spark.createDataFrame([(score, clustering.exact_cost(fitted, laid), len(fitted.centres))],
+    labelled = fitted.label(featured, "cluster").select(*PROFILE_INPUT)
+    spark.createDataFrame([(score, fitted.cost, len(fitted.centres))],
                           "silhouette double, training_cost double, clusters int") \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "scores"))
     write_csv(profiles.cluster_profiles(labelled).orderBy("cluster"), os.path.join(out, "cluster_profiles"),
