@@ -196,3 +196,21 @@ SELECT uuid, [CASE WHEN sa > 0 THEN a / sa ELSE 0 END, CASE WHEN sc > 0 THEN c /
               CASE WHEN sr > 0 THEN r / sr ELSE 0 END] AS scaled
 FROM f, s
 """
+
+
+SEGMENT_TABLE_COLUMNS = "uuid VARCHAR(255) NOT NULL, prediction INTEGER"
+
+
+def load_segment_table(spark: SparkSession, labels: DataFrame, url: str, table: str = "customer_segments",
+                       properties: dict[str, str] | None = None) -> DataFrame:
+    """Replace the serving table's rows with ``(uuid, prediction)`` and read them back.
+
+    The table is meant to be created beforehand with ``uuid`` as its primary
+    key; the overwrite truncates it, keeping that definition, so a repeated
+    uuid fails the load instead of producing two rows.  A table that does
+    not exist yet is created with ``SEGMENT_TABLE_COLUMNS`` (Spark cannot
+    declare the key itself).  Every write error propagates to the caller.
+    """
+    from adsight.sources.sinks import write_jdbc
+    write_jdbc(labels.select("uuid", "prediction"), url, table, properties, SEGMENT_TABLE_COLUMNS)
+    return spark.read.jdbc(url, table, properties=properties or {})
