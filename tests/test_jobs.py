@@ -76,7 +76,9 @@ def _features(folder):
     return {r[0]: np.array(r[1:4], dtype=float) for r in duck(folder, user_reports.USER_FEATURES_SQL)}
 
 
-def test_user_segment_training_laws(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_user_segment_training_laws(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     out = _tmp()
     report = user_segmentation.user_segment_training(spark, sf01, out).orderBy("cluster").collect()
     feats = _features(sf01)
@@ -107,7 +109,9 @@ def test_model_save_reload_labels_nearest_centre(spark, sf01):
         assert d2[labels[uuid]] <= d2.min() + 1e-9
 
 
-def test_user_segmentation_laws(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_user_segmentation_laws(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     out = _tmp()
     rows = user_segmentation.user_segmentation(spark, sf01, out).collect()
     assert len({r.uuid for r in rows}) == len(rows) == len(duck(sf01, user_reports.USER_FEATURES_BY_IMPRESSION_SQL))
@@ -142,7 +146,9 @@ def test_planted_clusters(spark):
     assert math.isclose(score, 1 - 4 / 102, rel_tol=1e-9)
 
 
-def test_review_segmentation_outputs(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_review_segmentation_outputs(spark, request, folder):
+    sf01 = request.getfixturevalue(folder)
     out = _tmp()
     rows = review_segmentation.review_segmentation(spark, sf01, out).collect()
     from adsight.plans.review_reports import FEATURE_DROP_REPORT_SQL
