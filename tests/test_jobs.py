@@ -5,12 +5,11 @@ import tempfile
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from adsight.operators import clustering
 from adsight.plans import ad_stats_etl, review_segmentation, streaming_jobs, user_reports, user_segmentation
 from adsight.plans.ad_reports import AD_STATS_SQL
-from support import check_against_sql, duck, rows_of
+from support import check_against_sql, duck
 
 
 def _tmp():
