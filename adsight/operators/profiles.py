@@ -53,6 +53,12 @@ def cluster_traits(labelled: DataFrame) -> DataFrame:
                  F.avg(F.col("verified_purchase").cast("int")).alias("verified_pct")))
 
 
+def traits_from_profiles(profile: DataFrame) -> DataFrame:
+    """The persona traits read off a profile table (one row per cluster), without another pass."""
+    return profile.select("cluster", "avg_rating", F.col("avg_review_length").alias("avg_length"), "avg_upvote",
+                          F.col("verified_ratio").alias("verified_pct"))
+
+
 def persona_name(avg_rating="avg_rating", avg_length="avg_length", avg_upvote="avg_upvote",
                  verified_pct="verified_pct"):
     """First matching persona rule; a comparison with a NULL mean fails."""

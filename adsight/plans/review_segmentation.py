@@ -21,6 +21,8 @@ from adsight.sources.sinks import write_csv, write_parquet
 from adsight.sources.tables import read_csv, read_parquet, read_table
 
 LABELLED_COLUMNS = ["user_id", "parent_asin", "rating", "cluster", "text"]
+PROFILE_SCHEMA = ("cluster int, size bigint, avg_rating double, avg_upvote double, avg_review_length double, "
+                  "verified_ratio double, avg_price double, std_rating double")
 PROFILE_INPUT = ["review_id", "user_id", "parent_asin", "rating", "cluster", "text", "helpful_vote",
                  "verified_purchase", "price"]
 EXTRACT_COLUMNS = ["review_id", "user_id", "parent_asin", "rating", "text"]
@@ -101,9 +103,11 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
     spark.createDataFrame([(score, fitted.cost, len(fitted.centres))],
                           "silhouette double, training_cost double, clusters int") \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "scores"))
-    write_csv(profiles.cluster_profiles(labelled).orderBy("cluster"), os.path.join(out, "cluster_profiles"),
-              single_file=True)
-    write_csv(profiles.persona_report(profiles.cluster_traits(labelled)).orderBy("cluster"),
+    profile_path = os.path.join(out, "cluster_profiles")
+    write_csv(profiles.cluster_profiles(labelled).orderBy("cluster"), profile_path, single_file=True)
+    # Personas come from the written profile table (one row per cluster).
+    profile = read_csv(spark, profile_path, schema=PROFILE_SCHEMA)
+    write_csv(profiles.persona_report(profiles.traits_from_profiles(profile)).orderBy("cluster"),
               os.path.join(out, "cluster_personas"), single_file=True)
     result = labelled.select("review_id", "user_id", "parent_asin", "rating", "cluster", "text")
     export_labelled_reviews(result, os.path.join(out, "clustered_reviews"))

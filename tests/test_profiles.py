@@ -76,3 +76,10 @@ def test_rating_figures(spark):
     empty = df.where(F.lit(False))
     assert rows_of(explore.rating_bounds(empty)) == [(None, None)]
     assert_same_rows(rows_of(explore.rating_distribution(df)), [(1.0, 1), (4.5, 1), (5.0, 1), (0.0, 1), (1.8, 1)])
+
+
+def test_traits_from_profiles_equal_direct_traits(spark):
+    df = _labelled(spark)
+    direct = rows_of(profiles.cluster_traits(df))
+    derived = rows_of(profiles.traits_from_profiles(profiles.cluster_profiles(df)))
+    assert_same_rows(derived, direct)
