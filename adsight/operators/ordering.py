@@ -65,7 +65,9 @@ def kth_smallest(values: DataFrame, column: str, k_of_n) -> DataFrame:
     counted = (values.where(F.col(column).isNotNull())
                .groupBy(column).agg(F.count(F.lit(1)).alias("_cnt")))
     running = with_positions(counted, [F.col(column).asc()], name="_running", weight="_cnt")
-    n = F.coalesce(counted.agg(F.sum("_cnt")).scalar(), F.lit(0)).cast("long")
+    # The last running count is the total; reading it off the checkpointed
+    # counts avoids a second pass over the values.
+    n = F.coalesce(running.agg(F.max("_running")).scalar(), F.lit(0)).cast("long")
     picked = running.where(F.col("_running") >= k_of_n(n)).agg(F.min(column)).scalar()
     spark = values.sparkSession
     return spark.range(1).select(picked.alias(column), n.alias("n"))
