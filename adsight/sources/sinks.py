@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Timestamps keep their microseconds in text outputs.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a Parquet dataset (vector columns included)."""
@@ -33,6 +36,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False,
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False)
               .option("emptyValue", '""')
+              .option("timestampFormat", TIMESTAMP_FORMAT)
               .option("encoding", "UTF-8"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -63,7 +63,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
               .option("multiLine", multiline)
               .option("escape", '"')
               .option("nullValue", _UNQUOTED_EMPTY)
-              .option("emptyValue", ""))
+              .option("emptyValue", "")
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
     if schema is not None:
         reader = reader.schema(schema)
     else:
