@@ -73,28 +73,40 @@ def price_repair_status(lines: DataFrame, field: str = "price") -> DataFrame:
 
 def price_cleaning_audit(lines: DataFrame, field: str = "price") -> DataFrame:
     """Repaired strings, and failures (invalid lines, JSON nulls, unrepairable strings)."""
-    status = price_repair_status(lines, field)
-    return status.agg(
-        F.count_if(F.col("status") == STATUS_CLEANED).alias("cleaned_count"),
-        F.count_if(F.col("status").isin(STATUS_INVALID, STATUS_NULL, STATUS_FAILED)).alias("error_count"))
+    return audit_counts(price_repair_status(lines, field))
 
 
-def repair_records(lines: DataFrame, field: str = "price") -> DataFrame:
-    """Valid records with the price replaced by its repaired number.
+def repair_all(lines: DataFrame, field: str = "price") -> DataFrame:
+    """Every line with its outcome: ``(line_no, status, record, line)``.
 
+    ``record`` is the repaired JSON text of a valid record (NULL for an
+    invalid line) and ``line`` keeps the raw text of invalid lines only, so
+    one parse feeds the repaired records, the quarantine and the audit.
     Numbers and booleans become doubles, repairable strings their number;
     JSON null, unrepairable strings and an absent key stay as they were.
-    Returns ``(line_no, record, status)`` where ``record`` is the JSON text.
     """
     outcome = price_outcome(field)
-    parsed = parse_lines(lines).where(F.col("doc").isNotNull())
-    with_outcome = parsed.withColumns({"status": outcome["status"], "_new": outcome["price"]})
+    with_outcome = parse_lines(lines).withColumns({"status": outcome["status"], "_new": outcome["price"]})
     as_map = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
     rewritten = F.transform_values(
         as_map,
         lambda k, v: F.when((k == F.lit(field)) & F.col("_new").isNotNull(),
                             F.col("_new").cast("variant")).otherwise(v))
-    return with_outcome.select("line_no", F.to_json(rewritten).alias("record"), "status")
+    invalid = F.col("status") == STATUS_INVALID
+    return with_outcome.select("line_no", "status", F.when(~invalid, F.to_json(rewritten)).alias("record"),
+                               F.when(invalid, F.col("line")).alias("line"))
+
+
+def repair_records(lines: DataFrame, field: str = "price") -> DataFrame:
+    """Valid records with the price repaired: ``(line_no, record, status)``."""
+    return repair_all(lines, field).where(F.col("record").isNotNull()).select("line_no", "record", "status")
+
+
+def audit_counts(status: DataFrame) -> DataFrame:
+    """Cleaned and error counts from a frame with a ``status`` column."""
+    return status.agg(
+        F.count_if(F.col("status") == STATUS_CLEANED).alias("cleaned_count"),
+        F.count_if(F.col("status").isin(STATUS_INVALID, STATUS_NULL, STATUS_FAILED)).alias("error_count"))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:

@@ -29,21 +29,21 @@ def price_cleaning_audit(spark: SparkSession, tables: str) -> DataFrame:
 def review_price_repair(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
     """Repair every record's price and write the records back as JSON lines.
 
-    Writes ``records`` (JSON lines, nulls kept), ``quarantine`` (lines that
-    are not JSON objects) and ``audit`` (cleaned and error counts, one CSV
-    row).  The repaired records are first written as Parquet with their line
-    numbers, so the returned frame reads one materialised result.
+    One parse of the dump is staged as Parquet; from it come ``records``
+    (JSON lines in line order, nulls kept), ``quarantine`` (lines that are
+    not JSON objects, with their line numbers) and ``audit`` (cleaned and
+    error counts, one CSV row).  Returns the repaired records.
     """
     out = output_dir or work_folder(spark, "review-price-repair")
-    lines = _lines(spark, tables)
-    repaired = prices.repair_records(lines)
-    staged = os.path.join(out, "repaired")
-    write_parquet(repaired, staged)
+    staged = os.path.join(out, "staged")
+    write_parquet(prices.repair_all(_lines(spark, tables)), staged)
     result = read_parquet(spark, staged)
-    write_json_lines(result.orderBy("line_no"), os.path.join(out, "records"), column="record")
-    write_parquet(prices.quarantined_lines(lines), os.path.join(out, "quarantine"))
-    write_csv(prices.price_cleaning_audit(lines), os.path.join(out, "audit"), single_file=True)
-    return result.select("line_no", "record")
+    records = result.where(result.record.isNotNull()).select("line_no", "record")
+    write_json_lines(records.orderBy("line_no"), os.path.join(out, "records"), column="record")
+    write_parquet(result.where(result.status == prices.STATUS_INVALID).select("line_no", "line"),
+                  os.path.join(out, "quarantine"))
+    write_csv(prices.audit_counts(result), os.path.join(out, "audit"), single_file=True)
+    return records
 
 
 def review_line_scan(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
