@@ -66,6 +66,7 @@ def filter_keyword(reviews: DataFrame, keyword: str) -> DataFrame:
 
 
 def explorer_predicate(cluster: int | None, low: float, high: float, keyword: str):
+    """Cluster (unless None) AND inclusive rating range AND case-insensitive keyword."""
     pred = rating_in_range(low, high) & contains_keyword("text", keyword)
     if cluster is not None:
         pred = pred & (F.col("cluster") == F.lit(cluster))

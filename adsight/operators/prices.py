@@ -31,11 +31,13 @@ def _json_type(v: Column) -> Column:
 
 
 def is_number(v: Column) -> Column:
+    """True when a VARIANT value is a JSON number of any kind."""
     t = _json_type(v)
     return t.isin(*NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
 def is_integer(v: Column) -> Column:
+    """True when a VARIANT value is a JSON number without fraction or exponent."""
     t = _json_type(v)
     return t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 

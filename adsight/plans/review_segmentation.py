@@ -69,6 +69,7 @@ def read_cluster_extracts(spark: SparkSession, path: str, cluster: int | None =
 
 
 def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
+    """Read labelled reviews written by ``export_labelled_reviews``."""
     return read_csv(spark, path, schema=LABELLED_SCHEMA, multiline=True)
 
 
