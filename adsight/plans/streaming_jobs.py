@@ -1,4 +1,10 @@
-"""Streaming jobs over the feeds folder, run until all available input is processed."""
+"""Streaming jobs over the feeds folder, run until all available input is processed.
+
+Each run processes what has arrived since the previous run on the same
+``output_dir`` (whose ``checkpoint`` folder records the progress and the
+aggregation state) and returns the current table.  Without ``output_dir`` a
+fresh folder is used, so the run starts from the beginning of the feeds.
+"""
 
 from __future__ import annotations
 
