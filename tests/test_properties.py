@@ -43,3 +43,27 @@ def test_tokens_and_word_counts_match_python(spark, values):
     got = df.select(tokenize("text"), word_count("text")).collect()
     assert [r[0] for r in got] == [_tokens(v) for v in values]
     assert [r[1] for r in got] == [_words(v) for v in values]
+
+
+def _bin_by_edges(v, bins, edge):
+    if v is None or v < edge(1) or v > edge(bins + 1):
+        return None
+    for b in range(1, bins + 1):
+        if edge(b) <= v < edge(b + 1) or (b == bins and v == edge(bins + 1)):
+            return b
+    return None
+
+
+@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.one_of(st.floats(min_value=-0.1, max_value=1.1, allow_nan=False),
+                          st.integers(min_value=0, max_value=50).map(lambda b: b / 50.0)),
+                min_size=300, max_size=300))
+def test_ctr_bins_follow_their_edges(spark, values):
+    from pyspark.sql import functions as F
+
+    from adsight.operators.ads import assign_bin
+    df = spark.createDataFrame([(float(v),) for v in values], "ctr double")
+    def edge_col(b):
+        return (b - 1).cast("double") / F.lit(50.0)
+    got = [r[0] for r in df.select(assign_bin(F.col("ctr"), 50, edge_col)).collect()]
+    assert got == [_bin_by_edges(float(v), 50, lambda b: (b - 1) / 50.0) for v in values]
