@@ -213,3 +213,12 @@ def test_price_repair_option_keeps_more_reviews(spark, sf01):
     assert repaired.rows_complete > plain.rows_complete
     assert repaired.rows_no_price < plain.rows_no_price
     assert model.getOrDefault(model.repairPrices)
+
+
+def test_fits_are_reproducible(spark, sf01):
+    first = user_segmentation.user_segment_training(spark, sf01, _tmp()).orderBy("cluster").collect()
+    second = user_segmentation.user_segment_training(spark, sf01, _tmp()).orderBy("cluster").collect()
+    assert [tuple(r) for r in first] == [tuple(r) for r in second]
+    a = {r.review_id: r.cluster for r in review_segmentation.review_segmentation(spark, sf01, _tmp()).collect()}
+    b = {r.review_id: r.cluster for r in review_segmentation.review_segmentation(spark, sf01, _tmp()).collect()}
+    assert a == b
