@@ -105,3 +105,20 @@ def test_user_counts_null_author(spark):
     df = spark.createDataFrame([(1, "u"), (2, "u"), (3, None), (4, None), (5, "U")], "review_id long, user_id string")
     got = sorted(rows_of(rv.user_review_counts(df).select("review_id", "user_review_number")))
     assert got == [(1, 2), (2, 2), (3, 1), (4, 1), (5, 1)]
+
+
+def test_coercion_deviation_and_sentiment_hand_cases(spark):
+    rows = [(1, "1.2.3", "4.0", "12.0", None, 2.0), (2, "$5", "3.9", "12", 3, 2.0), (3, "5.50", "4,3", "1.2K", -1, 3.0),
+            (4, None, None, None, None, None), (5, "5.", "2147483648", "2147483648", 7, 3.5)]
+    df = spark.createDataFrame(rows, "review_id long, price string, average_rating string, rating_number string, "
+                                     "helpful_vote long, rating double")
+    got = {r.review_id: r for r in rv.rating_deviation(rv.coerce_numbers(df)).collect()}
+    assert (got[1].price_num, got[1].avg_rating_num, got[1].rating_count, got[1].votes) == (None, 4.0, None, 0)
+    assert (got[2].price_num, got[2].rating_count, got[2].votes) == (None, 12, 3)
+    assert (got[3].price_num, got[3].avg_rating_num, got[3].rating_count, got[3].votes) == (5.5, None, None, -1)
+    assert (got[5].price_num, got[5].rating_count) == (5.0, None)
+    assert (got[1].rating_deviation, got[1].is_extreme_rating) == (2.0, 1)
+    assert got[2].is_extreme_rating == 0 and abs(got[2].rating_deviation - 1.9) < 1e-12
+    assert (got[3].rating_deviation, got[3].is_extreme_rating) == (None, 0)
+    sentiments = dict(rows_of(df.select("review_id", rv.sentiment("rating"))))
+    assert sentiments == {1: 0.0, 2: 0.0, 3: 0.5, 4: 0.0, 5: 0.0}
