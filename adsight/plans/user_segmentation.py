@@ -49,6 +49,15 @@ def display_facts_job(spark: SparkSession, tables: str, output_dir: str | None =
     return read_parquet(spark, out)
 
 
+def user_features_from_table(spark: SparkSession, facts_path: str, grain: str = "display") -> DataFrame:
+    """Per-user features from a facts table written by ``display_facts_job``.
+
+    Daily reports can share one facts table and skip re-reading the
+    impressions; only the per-user roll-up (one shuffle on uuid) remains.
+    """
+    return users.user_features_from_facts(read_parquet(spark, facts_path), grain)
+
+
 def user_features_by_impression_job(spark: SparkSession, tables: str,
                                     output_dir: str | None = None) -> DataFrame:
     """Write the impression-grain user features table and return it."""

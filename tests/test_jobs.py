@@ -222,3 +222,13 @@ def test_fits_are_reproducible(spark, sf01):
     a = {r.review_id: r.cluster for r in review_segmentation.review_segmentation(spark, sf01, _tmp()).collect()}
     b = {r.review_id: r.cluster for r in review_segmentation.review_segmentation(spark, sf01, _tmp()).collect()}
     assert a == b
+
+
+def test_user_features_from_a_stored_facts_table(spark, sf01):
+    out = _tmp()
+    user_segmentation.display_facts_job(spark, sf01, out)
+    facts = os.path.join(out, "display_facts")
+    check_against_sql(user_segmentation.user_features_from_table(spark, facts, "display"), sf01,
+                      user_reports.USER_FEATURES_SQL)
+    check_against_sql(user_segmentation.user_features_from_table(spark, facts, "impression"), sf01,
+                      user_reports.USER_FEATURES_BY_IMPRESSION_SQL)
