@@ -52,9 +52,16 @@ def export_labelled_reviews(labelled: DataFrame, path: str) -> None:
     write_csv(labelled.select(*LABELLED_COLUMNS), path)
 
 
-def export_cluster_extracts(labelled: DataFrame, path: str) -> None:
-    """Write one UTF-8 CSV extract per cluster (``path/cluster=<c>/``)."""
-    write_csv(labelled.select("cluster", *EXTRACT_COLUMNS), path, partition_by=["cluster"])
+def export_cluster_extracts(labelled: DataFrame, path: str, cluster: int | None = None) -> None:
+    """Write one UTF-8 CSV extract per cluster (``path/cluster=<c>/``).
+
+    With ``cluster`` only that cluster's extract is written, as a plain CSV
+    folder at ``path``.
+    """
+    if cluster is None:
+        write_csv(labelled.select("cluster", *EXTRACT_COLUMNS), path, partition_by=["cluster"])
+    else:
+        write_csv(labelled.where(F.col("cluster") == F.lit(cluster)).select(*EXTRACT_COLUMNS), path)
 
 
 def read_cluster_extracts(spark: SparkSession, path: str, cluster: int | None = None) -> DataFrame:

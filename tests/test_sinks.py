@@ -80,3 +80,13 @@ def test_parquet_round_trip_keeps_vectors(spark):
     sinks.write_parquet(df, path)
     back = tables.read_parquet(spark, path)
     assert sorted(list(r.v) for r in back.collect()) == [[1.0, 2.0], [3.0, 4.0]]
+
+
+def test_single_cluster_extract(spark):
+    df = spark.createDataFrame(AWKWARD, SCHEMA)
+    path = os.path.join(_tmp(), "one")
+    review_segmentation.export_cluster_extracts(df, path, cluster=0)
+    back = tables.read_csv(spark, path, schema="review_id long, user_id string, parent_asin string, "
+                                                 "rating double, text string", multiline=True)
+    expected = df.where(F.col("cluster") == 0).select(*review_segmentation.EXTRACT_COLUMNS)
+    assert_same_rows(rows_of(back), rows_of(expected))
