@@ -18,7 +18,12 @@ from adsight.operators.ordering import top_n
 
 
 def rating_bounds(reviews: DataFrame) -> DataFrame:
-    """Smallest and largest rating truncated to whole stars; NULL with no ratings."""
+    """Smallest and largest rating truncated to whole stars; NULL with no ratings.
+
+    A frame without a rating column gives the full star range, 1 to 5.
+    """
+    if "rating" not in reviews.columns:
+        return reviews.sparkSession.range(1).select(F.lit(1).alias("min_rating"), F.lit(5).alias("max_rating"))
     return reviews.agg(F.min("rating").cast("int").alias("min_rating"),
                        F.max("rating").cast("int").alias("max_rating"))
 
@@ -56,7 +61,9 @@ def rating_in_range(low: float, high: float):
 
 
 def filter_rating_range(reviews: DataFrame, low: float, high: float) -> DataFrame:
-    """Rows whose rating lies in ``[low, high]``."""
+    """Rows whose rating lies in ``[low, high]``; a frame without ratings is kept whole."""
+    if "rating" not in reviews.columns:
+        return reviews
     return reviews.where(rating_in_range(low, high))
 
 

@@ -83,3 +83,9 @@ def test_traits_from_profiles_equal_direct_traits(spark):
     direct = rows_of(profiles.cluster_traits(df))
     derived = rows_of(profiles.traits_from_profiles(profiles.cluster_profiles(df)))
     assert_same_rows(derived, direct)
+
+
+def test_frames_without_ratings(spark):
+    df = spark.createDataFrame([(1, "x")], "review_id long, text string")
+    assert rows_of(explore.rating_bounds(df)) == [(1, 5)]
+    assert rows_of(explore.filter_rating_range(df, 2, 4)) == [(1, "x")]
