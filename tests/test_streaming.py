@@ -1,6 +1,8 @@
 import os
 import tempfile
 
+import pytest
+
 from adsight.operators import ads, users
 from adsight.streaming import aggregates as agg
 from support import assert_same_rows, rows_of
@@ -29,7 +31,9 @@ def _publish(paths, feed_dir, upto):
                     os.link(os.path.join(path, name), target)
 
 
-def test_ad_stats_stream_survives_restart(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_ad_stats_stream_survives_restart(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     base = tempfile.mkdtemp(prefix="adsight-stream-")
     chunks = _split(spark, f"{sf001}/impressions.parquet", os.path.join(base, "chunks"), 4)
     feed = os.path.join(base, "feed")
@@ -44,7 +48,9 @@ def test_ad_stats_stream_survives_restart(spark, sf001):
     assert_same_rows(got, expected)
 
 
-def test_user_features_stream_with_late_displays(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_user_features_stream_with_late_displays(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
     base = tempfile.mkdtemp(prefix="adsight-stream-")
     d_chunks = _split(spark, f"{sf001}/displays.parquet", os.path.join(base, "d"), 3)
     i_chunks = _split(spark, f"{sf001}/impressions.parquet", os.path.join(base, "i"), 3)
