@@ -68,6 +68,17 @@ def clicks_per_user(displays: DataFrame, impressions: DataFrame) -> DataFrame:
             .groupBy("uuid").agg(F.sum("display_clicks").cast("long").alias("total_clicks")))
 
 
+def join_seen_clicked(seen: DataFrame, clicked: DataFrame) -> DataFrame:
+    """Every user with displays, with their clicks (0 for users who never clicked) and CTR.
+
+    ``seen`` is ``displays_per_user`` and ``clicked`` is ``clicks_per_user``;
+    the result equals ``user_features_by_display`` computed from the feeds.
+    """
+    joined = seen.join(clicked, "uuid", "left").withColumn(
+        "total_clicks", F.coalesce(F.col("total_clicks"), F.lit(0)).cast("long"))
+    return joined.withColumn("click_through_rate", click_through_rate("total_clicks", "total_ads_seen"))
+
+
 def display_facts(displays: DataFrame, impressions: DataFrame) -> DataFrame:
     """One row per (display_id, uuid) of the display log with the figures of its display.
 

@@ -55,3 +55,11 @@ def test_both_grains_from_one_facts_table(spark):
     assert_same_rows(rows_of(users.user_features_from_facts(facts, "impression")),
                      [("a", 4, 1, 1 / (4 + 1e-6)), ("b", 2, 2, 2 / (2 + 1e-6))])
     facts.unpersist()
+
+
+def test_seen_and_clicked_join_equals_display_grain(spark, sf01):
+    d = spark.read.parquet(f"{sf01}/displays.parquet")
+    i = spark.read.parquet(f"{sf01}/impressions.parquet")
+    joined = users.join_seen_clicked(users.displays_per_user(d), users.clicks_per_user(d, i))
+    assert_same_rows(rows_of(joined.select("uuid", "total_ads_seen", "total_clicks", "click_through_rate")),
+                     rows_of(users.user_features_by_display(d, i)))
