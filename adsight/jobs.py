@@ -66,4 +66,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "review_line_scan": price_reports.review_line_scan,
     "review_segmentation": review_segmentation.review_segmentation,
     "review_cluster_personas": review_segmentation.review_cluster_personas,
+    "review_cluster_profiles": review_segmentation.review_cluster_profiles,
+    "user_segment_kpis": user_segmentation.user_segment_kpis,
 }

@@ -138,3 +138,10 @@ def review_cluster_personas(spark: SparkSession, tables: str, output_dir: str |
     out = output_dir or work_folder(spark, "review-personas")
     segment_reviews(read_table(spark, tables, "reviews"), out)
     return read_csv(spark, os.path.join(out, "cluster_personas"), schema=PERSONA_SCHEMA)
+
+
+def review_cluster_profiles(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Segment the reviews and return the profile of each fitted cluster."""
+    out = output_dir or work_folder(spark, "review-profiles")
+    segment_reviews(read_table(spark, tables, "reviews"), out)
+    return read_csv(spark, os.path.join(out, "cluster_profiles"), schema=PROFILE_SCHEMA)

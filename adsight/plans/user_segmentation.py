@@ -193,6 +193,11 @@ def user_segment_summary(spark: SparkSession, tables: str, output_dir: str | Non
     return read_csv(spark, os.path.join(out, "segment_summary"), schema=SUMMARY_SCHEMA)
 
 
+def user_segment_kpis(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
+    """Run the user segmentation and return its headline numbers (users, segments, pooled rate)."""
+    return segments.segment_kpis(user_segment_summary(spark, tables, output_dir))
+
+
 # Impression-grain features divided by their sample standard deviations (0 when undefined or 0).
 SCALE_USER_FEATURES_SQL = """
 WITH f AS (

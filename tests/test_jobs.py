@@ -232,3 +232,19 @@ def test_user_features_from_a_stored_facts_table(spark, sf01):
                       user_reports.USER_FEATURES_SQL)
     check_against_sql(user_segmentation.user_features_from_table(spark, facts, "impression"), sf01,
                       user_reports.USER_FEATURES_BY_IMPRESSION_SQL)
+
+
+def test_fitted_review_profiles(spark, sf01):
+    from adsight.plans.review_reports import FEATURE_DROP_REPORT_SQL
+    rows = review_segmentation.review_cluster_profiles(spark, sf01, _tmp()).collect()
+    complete = duck(sf01, FEATURE_DROP_REPORT_SQL)[0][1]
+    assert sum(r.size for r in rows) == complete
+    assert 1 <= len(rows) <= 4 and all(1 <= r.avg_rating <= 5 for r in rows)
+
+
+def test_fitted_user_kpis(spark, sf01):
+    row = user_segmentation.user_segment_kpis(spark, sf01, _tmp()).collect()[0]
+    feats = duck(sf01, user_reports.USER_FEATURES_BY_IMPRESSION_SQL)
+    assert row.total_users == len(feats)
+    assert 1 <= row.num_segments <= 4
+    assert math.isclose(row.global_ctr, sum(f[2] for f in feats) / sum(f[1] for f in feats), rel_tol=1e-9)
