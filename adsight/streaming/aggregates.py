@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from adsight.functions.numbers import click_through_rate
 from adsight.operators.users import user_features_from_facts
 from adsight.sources.schemas import DISPLAYS, IMPRESSIONS
-from adsight.streaming.changelog import batch_writer, latest, run_to_end
+from adsight.streaming.changelog import batch_writer, compact, latest, run_to_end
 
 AD_STATE = "ad_id long, total_views long, total_clicks long"
 DISPLAY_STATE = ("display_id long, uuid string, display_rows long, impression_rows long, clicked_sum long, "
@@ -76,35 +76,52 @@ def display_contributions(displays: DataFrame, impressions: DataFrame) -> DataFr
 
 
 def run_ad_stats_stream(spark: SparkSession, impressions_path: str, sink: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None) -> None:
-    """Process all impressions available now into the per-ad changelog."""
+                        max_files_per_trigger: int | None = None) -> int | None:
+    """Process all impressions available now into the per-ad changelog; returns the last batch id."""
     stats = ad_stats_stream(_stream(spark, impressions_path, IMPRESSIONS, max_files_per_trigger))
-    run_to_end(stats.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    return run_to_end(stats.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
                .option("checkpointLocation", checkpoint))
 
 
-def current_ad_stats(spark: SparkSession, sink: str) -> DataFrame:
-    """The per-ad table as of the last processed batch."""
-    cur = latest(spark, sink, "ad_id", AD_STATE)
+def current_ad_stats(spark: SparkSession, sink: str, snapshot: str | None = None,
+                     snapshot_batch: int | None = None) -> DataFrame:
+    """The per-ad table as of the last processed batch (optionally from a snapshot on)."""
+    cur = latest(spark, sink, "ad_id", AD_STATE, snapshot, snapshot_batch)
     return cur.withColumn("ctr", click_through_rate("total_clicks", "total_views"))
 
 
 def run_display_stream(spark: SparkSession, displays_path: str, impressions_path: str, sink: str,
-                       checkpoint: str, max_files_per_trigger: int | None = None) -> None:
-    """Process all displays and impressions available now into the per-display changelog."""
+                       checkpoint: str, max_files_per_trigger: int | None = None) -> int | None:
+    """Process all displays and impressions available now into the per-display changelog.
+
+    Returns the last batch id.
+    """
     displays = _stream(spark, displays_path, DISPLAYS, max_files_per_trigger)
     impressions = _stream(spark, impressions_path, IMPRESSIONS, max_files_per_trigger)
     state = display_contributions(displays, impressions)
-    run_to_end(state.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
+    return run_to_end(state.writeStream.outputMode("update").foreachBatch(batch_writer(sink))
                .option("checkpointLocation", checkpoint))
 
 
-def current_user_features(spark: SparkSession, sink: str, grain: str = "display") -> DataFrame:
+def current_user_features(spark: SparkSession, sink: str, grain: str = "display",
+                          snapshot: str | None = None, snapshot_batch: int | None = None) -> DataFrame:
     """Per-user features (either grain) from the current per-display table."""
-    per_display = latest(spark, sink, "display_id", DISPLAY_STATE)
+    per_display = latest(spark, sink, "display_id", DISPLAY_STATE, snapshot, snapshot_batch)
     return user_features_from_facts(per_display.where(F.col("display_rows") > 0), grain)
 
 
+def compact_ad_stats(spark: SparkSession, sink: str, output: str, through: int,
+                     snapshot: str | None = None, snapshot_batch: int | None = None) -> None:
+    """Snapshot the per-ad changelog as of batch ``through`` into ``output``."""
+    compact(spark, sink, "ad_id", AD_STATE, output, through, snapshot, snapshot_batch)
+
+
+def compact_display_state(spark: SparkSession, sink: str, output: str, through: int,
+                          snapshot: str | None = None, snapshot_batch: int | None = None) -> None:
+    """Snapshot the per-display changelog as of batch ``through`` into ``output``."""
+    compact(spark, sink, "display_id", DISPLAY_STATE, output, through, snapshot, snapshot_batch)
+
+
 def stream_folders(base: str) -> tuple[str, str]:
     """Sink and checkpoint locations under one base folder."""
     return os.path.join(base, "sink"), os.path.join(base, "checkpoint")

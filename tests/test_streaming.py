@@ -1,4 +1,5 @@
 import os
+import re
 import tempfile
 
 import pytest
@@ -68,3 +69,41 @@ def test_user_features_stream_with_late_displays(spark, request, folder):
     assert_same_rows(got, rows_of(users.user_features_by_display(displays, impressions)))
     got = rows_of(agg.current_user_features(spark, sink, "impression"))
     assert_same_rows(got, rows_of(users.user_features_by_impression(displays, impressions)))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_changelog_snapshots_stand_in_for_old_batches(spark, request, folder):
+    sf001 = request.getfixturevalue(folder)
+    base = tempfile.mkdtemp(prefix="adsight-stream-")
+    chunks = _split(spark, f"{sf001}/impressions.parquet", os.path.join(base, "chunks"), 4)
+    feed = os.path.join(base, "feed")
+    sink, checkpoint = agg.stream_folders(os.path.join(base, "out"))
+    _publish(chunks, feed, 2)
+    first = agg.run_ad_stats_stream(spark, feed, sink, checkpoint, max_files_per_trigger=1)
+    assert first == 1
+    snap1 = os.path.join(base, "snap1")
+    agg.compact_ad_stats(spark, sink, snap1, first)
+    _publish(chunks, feed, 4)
+    last = agg.run_ad_stats_stream(spark, feed, sink, checkpoint, max_files_per_trigger=1)
+    assert last == 3
+    assert agg.run_ad_stats_stream(spark, feed, sink, checkpoint) is None
+    expected = rows_of(ads.ad_stats(spark.read.parquet(f"{sf001}/impressions.parquet")))
+    cols = ("ad_id", "total_views", "total_clicks", "ctr")
+
+    from_snap = agg.current_ad_stats(spark, sink, snap1, first)
+    assert_same_rows(rows_of(from_snap.select(*cols)), expected)
+    # The snapshot replaces the batches it covers: they are pruned from the scan.
+    plan = from_snap._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*\(batch_id#\d+L > 1\)", plan)
+
+    snap2 = os.path.join(base, "snap2")
+    agg.compact_ad_stats(spark, sink, snap2, last, snap1, first)
+    assert_same_rows(rows_of(agg.current_ad_stats(spark, sink, snap2, last).select(*cols)), expected)
+    assert_same_rows(rows_of(agg.current_ad_stats(spark, sink).select(*cols)), expected)
+    # A snapshot of an earlier batch equals the fold of the changelog up to it.
+    as_of_first = rows_of(spark.read.parquet(snap1))
+    direct = os.path.join(base, "direct")
+    agg.compact_ad_stats(spark, sink, direct, first)
+    assert_same_rows(rows_of(spark.read.parquet(direct)), as_of_first)
+    with pytest.raises(ValueError):
+        agg.compact_ad_stats(spark, sink, os.path.join(base, "bad"), 0, snap1, first)
