@@ -107,3 +107,8 @@ def test_changelog_snapshots_stand_in_for_old_batches(spark, request, folder):
     assert_same_rows(rows_of(spark.read.parquet(direct)), as_of_first)
     with pytest.raises(ValueError):
         agg.compact_ad_stats(spark, sink, os.path.join(base, "bad"), 0, snap1, first)
+    # A snapshot is only meaningful with the batch it was taken at.
+    with pytest.raises(ValueError):
+        agg.current_ad_stats(spark, sink, snap1)
+    with pytest.raises(ValueError):
+        agg.current_ad_stats(spark, sink, snapshot_batch=first)
