@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m adsight list
+    python -m adsight ingest displays /raw/displays.csv --feeds /data/feeds
     python -m adsight run top_ads --feeds /data/feeds [--show 20] [--save /out/top_ads --format parquet]
 
 Jobs that write their own outputs (segmentations, the ETL, price repair,
@@ -14,6 +15,8 @@ import inspect
 import sys
 
 from adsight.jobs import JOBS
+from adsight.plans.ingest import ingest_csv_feed, ingest_json_feed
+from adsight.sources.schemas import TABLES
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -24,9 +27,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--feeds", required=True, help="folder holding <feed>.parquet datasets")
     run.add_argument("--output", help="folder for the job's own outputs")
+    run.add_argument("--checkpoints", help="shared folder for checkpoints; default: spark.checkpoint.dir of the configuration")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--save", help="also write the result here")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    ingest = sub.add_parser("ingest", help="convert a CSV or JSON-lines feed into the layout the jobs read")
+    ingest.add_argument("feed", choices=sorted(TABLES))
+    ingest.add_argument("source", help="file or folder of the feed")
+    ingest.add_argument("--feeds", required=True, help="folder to write <feed>.parquet into")
+    ingest.add_argument("--format", default="csv", choices=["csv", "json"])
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -38,7 +47,12 @@ def main(argv: list[str] | None = None) -> int:
     from adsight.session import build_session
     from adsight.sources.sinks import write_csv, write_json_lines, write_parquet
 
-    spark = build_session(f"adsight-{args.job}")
+    if args.command == "ingest":
+        convert = {"csv": ingest_csv_feed, "json": ingest_json_feed}[args.format]
+        convert(build_session("adsight-ingest"), args.source, args.feed, args.feeds)
+        return 0
+
+    spark = build_session(f"adsight-{args.job}", extra_conf={"spark.checkpoint.dir": args.checkpoints} if args.checkpoints else None)
     fn = JOBS[args.job]
     kwargs = {"output_dir": args.output} if args.output and "output_dir" in inspect.signature(fn).parameters else {}
     result = fn(spark, args.feeds, **kwargs)

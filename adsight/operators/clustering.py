@@ -110,6 +110,9 @@ def fit_pipeline(df: DataFrame, columns: list[str], scale: bool, k: int = K, see
     if scale:
         stages.append(scaler("features_raw", "features"))
     stages.append(kmeans("features", k, seed, max_iter, tol))
+    if df.select(*columns).distinct().limit(k).count() < k:
+        # The block-wise solver expects k centres; fewer distinct points than that give fewer.
+        stages[-1].setSolver("row")
     model = Pipeline(stages=stages).fit(df)
     km: KMeansModel = model.stages[-1]
     order, centres = centre_order(km)
@@ -174,11 +177,13 @@ def cost_to_centres(df: DataFrame, vector_col: str, centres: list[list[float]])
 
 
 def silhouette(df: DataFrame, features_col: str, label_col: str) -> float:
-    """Mean silhouette on squared Euclidean distance.
+    """Mean silhouette on squared Euclidean distance; NaN when all rows share one cluster.
 
     MLlib's evaluator aggregates per-cluster sums (one small row per cluster)
     and scores every point against them, so the cost is linear in the rows.
     """
+    if df.select(label_col).distinct().limit(2).count() < 2:
+        return float("nan")
     evaluator = ClusteringEvaluator(featuresCol=features_col, predictionCol=label_col,
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
     return float(evaluator.evaluate(df))
@@ -186,7 +191,7 @@ def silhouette(df: DataFrame, features_col: str, label_col: str) -> float:
 
 def elbow_costs(df: DataFrame, features_col: str, ks: range = range(2, 11), seed: int = SEED,
                 max_iter: int = MAX_ITER, tol: float = TOL, parallelism: int = 3) -> list[tuple[int, float]]:
-    """Training cost for each k on one laid-out, persisted input.
+    """Cost of the final centres for each k on one laid-out, persisted input.
 
     The fits are independent, so up to ``parallelism`` of them are submitted
     at once from driver threads; each fit is itself a distributed job, and
@@ -197,10 +202,16 @@ def elbow_costs(df: DataFrame, features_col: str, ks: range = range(2, 11), seed
 
     from pyspark import inheritable_thread_target
 
+    points = df.select(as_array(features_col)).distinct().limit(max(ks)).count()
+
     @inheritable_thread_target(df.sparkSession)
     def fit(k: int) -> tuple[int, float]:
-        model = kmeans(features_col, k, seed, max_iter, tol).fit(df)
-        return k, float(model.summary.trainingCost)
+        estimator = kmeans(features_col, k, seed, max_iter, tol)
+        model = (estimator.setSolver("row") if points < k else estimator).fit(df)
+        # The summary's cost precedes the last update of the centres.
+        centres = [list(map(float, c)) for c in model.clusterCenters()]
+        vectors = df.select(as_array(features_col).alias("_v"))
+        return k, float(cost_to_centres(vectors, "_v", centres).first()["cost"] or 0.0)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(fit, list(ks)))

@@ -101,17 +101,9 @@ def explorer_matches(labelled: DataFrame, cluster: int | None, low: float, high:
     return labelled.where(explorer_predicate(cluster, low, high, keyword))
 
 
-def top_words(reviews: DataFrame, n: int = 20, max_rows: int | None = None,
-              key: str = "review_id") -> DataFrame:
-    """The ``n`` most frequent tokens, counting every occurrence; ties by word.
-
-    All rows count by default.  ``max_rows`` restricts the count to the first
-    rows by ``key``, as a preview panel over a large selection may want.
-    """
-    texts = reviews.where(F.col("text").isNotNull())
-    if max_rows is not None:
-        texts = texts.orderBy(F.col(key).asc()).limit(max_rows)
-    words = (texts.select(F.explode(tokenize("text")).alias("word"))
+def top_words(reviews: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` most frequent tokens, counting every occurrence; ties by word."""
+    words = (reviews.where(F.col("text").isNotNull()).select(F.explode(tokenize("text")).alias("word"))
              .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
     return top_n(words, [F.col("n").desc(), F.col("word").asc()], n, "rank").select("rank", "word", "n")
 

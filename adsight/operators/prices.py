@@ -3,8 +3,7 @@
 Lines are parsed with ``try_parse_json`` into VARIANT values, which keep the
 JSON type of every field: a number, a boolean, a string, a JSON null and an
 absent key are all told apart without a schema.  A line counts as a JSON
-object only when it parses to an OBJECT and nothing but white space follows
-its closing brace.  Records are rewritten as ``map<string, variant>``, so
+object only when it holds exactly one, with nothing but white space around it.  Records are rewritten as ``map<string, variant>``, so
 unknown and nested fields pass through unchanged.
 """
 
@@ -24,6 +23,7 @@ STATUS_NULL = "null"
 STATUS_NUMBER = "number"
 STATUS_CLEANED = "cleaned"
 STATUS_FAILED = "failed"
+STATUS_NESTED = "nested"
 
 
 def _json_type(v: Column) -> Column:
@@ -37,20 +37,25 @@ def is_number(v: Column) -> Column:
 
 
 def is_integer(v: Column) -> Column:
-    """True when a VARIANT value is a JSON number without fraction or exponent."""
+    """True when a VARIANT value is a whole JSON number (``3.0`` counts)."""
     t = _json_type(v)
     return t.isin(*INTEGER_TYPES) | t.rlike(r"^DECIMAL\(\d+,0\)$")
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``doc`` (the parsed object, NULL unless the line is a JSON object)."""
-    v = F.try_parse_json(F.col(line_col))
-    is_object = _json_type(v).startswith("OBJECT") & F.col(line_col).rlike(r"\}[ \t\n\r]*\z")
-    return lines.withColumn("doc", F.when(is_object, v))
+    # The parser stops after the first value.  Inside a list, anything that follows it on the line shifts or hides the end mark.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(line_col), F.lit(',"end"]')))
+    at = lambda i: F.try_variant_get(listed, f"$[{i}]", "variant")
+    alone = (_json_type(at(1)) == "STRING") & (F.try_variant_get(listed, "$[1]", "string") == "end") & at(2).isNull()
+    return lines.withColumn("doc", F.when(_json_type(at(0)).startswith("OBJECT") & alone, at(0)))
 
 
 def price_outcome(field: str = "price") -> dict[str, Column]:
-    """Per-line ``status`` and repaired ``price`` (expects ``doc`` from ``parse_lines``)."""
+    """Per-line ``status`` and repaired ``price`` (expects ``doc`` from ``parse_lines``).
+
+    A price that is an object or a list is ``nested``: neither cleaned nor an error.
+    """
     doc = F.col("doc")
     pv = F.try_variant_get(doc, f"$.{field}", "variant")
     text = F.when(_json_type(pv) == "STRING", F.try_variant_get(pv, "$", "string"))
@@ -61,6 +66,7 @@ def price_outcome(field: str = "price") -> dict[str, Column]:
               .when(F.is_variant_null(pv), F.lit(STATUS_NULL))
               .when(number.isNotNull(), F.lit(STATUS_NUMBER))
               .when(repaired.isNotNull(), F.lit(STATUS_CLEANED))
+              .when(_json_type(pv) != "STRING", F.lit(STATUS_NESTED))
               .otherwise(F.lit(STATUS_FAILED)))
     price = F.when(status == STATUS_NUMBER, number).when(status == STATUS_CLEANED, repaired)
     return {"status": status, "price": price}

@@ -39,7 +39,7 @@ class _FeatureParams(Params):
                         typeConverter=TypeConverters.toFloat)
     categoryValues = Param(Params._dummy(), "categoryValues", "flagged department values",
                            typeConverter=TypeConverters.toListString)
-    categoryNames = Param(Params._dummy(), "categoryNames", "indicator column names",
+    categoryNames = Param(Params._dummy(), "categoryNames", "indicator column names, by rank: values may differ in case only",
                           typeConverter=TypeConverters.toListString)
     repairPrices = Param(Params._dummy(), "repairPrices",
                          "repair free-text prices (keep digits and the first dot) before coercion",
@@ -68,7 +68,7 @@ class ReviewFeaturizer(Estimator, _FeatureParams, DefaultParamsReadable, Default
         cats = rv.fit_categories(dataset, self.getOrDefault(self.topCategories))
         model = ReviewFeatureModel()
         model._set(medianPrice=float("nan") if median is None else float(median),
-                   categoryValues=[v for _, v, _ in cats], categoryNames=[n for _, _, n in cats],
+                   categoryValues=[v for _, v, _ in cats], categoryNames=[f"category_{rank}" for rank, _, _ in cats],
                    topCategories=self.getOrDefault(self.topCategories), repairPrices=repair)
         return model
 

@@ -110,18 +110,24 @@ def sentiment(rating: Column | str = "rating") -> Column:
     return F.when(r >= 4, 1.0).when(r == 3, 0.5).otherwise(0.0)
 
 
+# Partitions that the reviews of one author are spread over.
+AUTHOR_SALTS = 64
+
+
 def user_review_counts(reviews: DataFrame) -> DataFrame:
     """Add ``user_review_number``: the author's number of rows, 1 for a NULL author.
 
-    A grouped count joined back on user_id rather than a window: the join
-    leaves NULL authors unmatched (each gets 1), and adaptive execution can
-    split the partition of a prolific author, which a window cannot.
+    A grouped count joined back on the author and a salt.  The salt spreads the
+    reviews of a prolific author, and those without an author, over
+    ``AUTHOR_SALTS`` partitions; the counts are repeated for every salt.
     """
     counts = (reviews.where(F.col("user_id").isNotNull())
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_user_rows")))
-    return (reviews.join(counts, "user_id", "left")
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_user_rows"))
+              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(AUTHOR_SALTS - 1)))))
+    salted = reviews.withColumn("_salt", (F.monotonically_increasing_id() % AUTHOR_SALTS).cast("int"))
+    return (salted.join(counts, ["user_id", "_salt"], "left")
             .withColumn("user_review_number", F.coalesce(F.col("_user_rows"), F.lit(1)).cast("long"))
-            .drop("_user_rows"))
+            .drop("_user_rows", "_salt"))
 
 
 def top_categories(reviews: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:

@@ -39,13 +39,6 @@ def clicks_per_display(impressions: DataFrame) -> DataFrame:
             .groupBy("display_id").agg(F.count(F.lit(1)).alias("display_clicks")))
 
 
-def impressions_per_display(impressions: DataFrame) -> DataFrame:
-    """Impression rows and summed click flags per display_id."""
-    return (impressions.groupBy("display_id")
-            .agg(F.count(F.lit(1)).alias("display_impressions"),
-                 F.coalesce(F.sum("clicked"), F.lit(0)).cast("long").alias("display_clicked")))
-
-
 def attribute_clicks(displays: DataFrame, impressions: DataFrame) -> DataFrame:
     """Every clicked impression paired with each display row of its display_id."""
     clicked = impressions.where(F.col("clicked") == 1).select("display_id", "ad_id")
@@ -135,12 +128,6 @@ def user_features_by_impression(displays: DataFrame, impressions: DataFrame,
     return user_features_from_facts(display_facts(displays, impressions), "impression", smoothing)
 
 
-def with_feature_array(features: DataFrame, columns: list[str] = FEATURE_COLUMNS,
-                       name: str = "features") -> DataFrame:
-    """Add the listed numeric columns as one ``array<double>`` column."""
-    return features.withColumn(name, F.array(*[F.col(c).cast("double") for c in columns]))
-
-
 def user_features(displays: DataFrame, impressions: DataFrame, grain: str = "display") -> DataFrame:
     """Per-user features at the ``display`` or the ``impression`` grain."""
     if grain == "display":

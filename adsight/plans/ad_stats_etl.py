@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adsight.operators import ads
 from adsight.session import work_folder
 from adsight.sources.sinks import write_csv
-from adsight.sources.tables import read_table
+from adsight.sources.tables import read_csv, read_table
 
 
 def ad_stats_etl(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
@@ -23,7 +23,7 @@ def ad_stats_etl(spark: SparkSession, tables: str, output_dir: str | None = None
     impressions = read_table(spark, tables, "impressions", ["ad_id", "clicked"], verify=True)
     report = ads.ads_report_order(ads.ad_stats(impressions, percent=True))
     write_csv(report, out)
-    return report
+    return read_csv(spark, out, schema=report.schema)
 
 
 AD_STATS_ETL_SQL = """

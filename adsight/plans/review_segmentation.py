@@ -83,6 +83,8 @@ def read_labelled_reviews(spark: SparkSession, path: str) -> DataFrame:
 def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_prices: bool = False) -> DataFrame:
     """Cluster reviews and write the reports; returns the labelled complete rows.
 
+    Without complete rows there is nothing to fit: only the drop report is written.
+
     With ``repair_prices`` free-text prices are repaired before they are
     coerced, so reviews listing '$12.50' keep a price instead of dropping out.
     """
@@ -97,6 +99,10 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
     keep = complete_filter()
     featured = keep.transform(scored)
 
+    if featured.isEmpty():
+        none = featured.withColumn("cluster", F.lit(None).cast("int"))
+        return none.select("review_id", "user_id", "parent_asin", "rating", "cluster", "text")
+
     feature_cols = featurizer.feature_columns()
     # Only the key and the numeric features are laid out, checkpointed and
     # cached for the iterations; the wide rows (with their text) are labelled
@@ -108,7 +114,7 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
 
     score = clustering.silhouette(fitted.label(laid, "cluster"), "features", "cluster")
     labelled = fitted.label(featured, "cluster").select(*PROFILE_INPUT)
-    spark.createDataFrame([(score, fitted.cost, len(fitted.centres))],
+    spark.createDataFrame([(score, clustering.exact_cost(fitted, laid), len(fitted.centres))],
                           "silhouette double, training_cost double, clusters int") \
         .write.mode("overwrite").option("header", True).csv(os.path.join(out, "scores"))
     profile_path = os.path.join(out, "cluster_profiles")

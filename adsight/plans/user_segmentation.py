@@ -88,14 +88,14 @@ def export_segment_summary(features: DataFrame, labels: DataFrame, path: str) ->
     """
     summary = segments.segment_summary(features, labels)
     write_csv(summary, path, single_file=True)
-    return summary
+    return read_csv(summary.sparkSession, path, schema=summary.schema)
 
 
 def export_final_user_report(features: DataFrame, labels: DataFrame, path: str) -> DataFrame:
     """Write the per-user features with their segment label as CSV with a header."""
     report = segments.final_user_report(features, labels)
     write_csv(report, path)
-    return report
+    return read_csv(report.sparkSession, path, schema=report.schema)
 
 
 def segment_users(features: DataFrame, out: str, scale: bool = True, k: int = clustering.K,

@@ -26,6 +26,8 @@ def build_session(app_name: str = "adsight", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # JSON objects that repeat a key are read, the last value winning.
+        "spark.sql.variant.allowDuplicateKeys": "true",
     }
     conf.update(extra_conf or {})
     for key, value in conf.items():

@@ -72,18 +72,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def read_csv_head(spark: SparkSession, path: str, n: int, order_by: list[str],
-                  schema: T.StructType | str | None = None, multiline: bool = False) -> DataFrame:
-    """The first ``n`` rows of a CSV by an explicit key, for bounded previews.
-
-    A file's physical order has no meaning once it is split across tasks, so
-    "first" is defined by ``order_by``; Spark plans this as a per-task top-n.
-    """
-    from pyspark.sql import functions as F
-    df = read_csv(spark, path, schema, multiline)
-    return df.orderBy(*[F.col(c).asc_nulls_last() for c in order_by]).limit(n)
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read JSON lines; with a schema no inference pass runs.
 

@@ -28,16 +28,16 @@ def _words(text):
 
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(alphabet=PRICE_CHARS, max_size=14), min_size=200, max_size=200))
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet=PRICE_CHARS, max_size=14), min_size=1, max_size=200))
 def test_price_repair_matches_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "price string")
     got = [r[0] for r in df.select(repair_price_text("price")).collect()]
     assert got == [_repair(v) for v in values]
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(st.text(alphabet=TEXT_CHARS, max_size=40), min_size=200, max_size=200))
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.text(alphabet=TEXT_CHARS, max_size=40), min_size=1, max_size=200))
 def test_tokens_and_word_counts_match_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "text string")
     got = df.select(tokenize("text"), word_count("text")).collect()
@@ -54,10 +54,10 @@ def _bin_by_edges(v, bins, edge):
     return None
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.one_of(st.floats(min_value=-0.1, max_value=1.1, allow_nan=False),
                           st.integers(min_value=0, max_value=50).map(lambda b: b / 50.0)),
-                min_size=300, max_size=300))
+                min_size=1, max_size=300))
 def test_ctr_bins_follow_their_edges(spark, values):
     from pyspark.sql import functions as F
 

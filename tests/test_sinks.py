@@ -61,12 +61,9 @@ def test_repaired_json_lines_read_back(spark, sf001):
     assert quarantine.count() + len(returned) == lines
 
 
-def test_csv_head_and_json_lines_reader(spark):
+def test_json_lines_reader(spark):
     base = _tmp()
     df = spark.createDataFrame(AWKWARD, SCHEMA)
-    sinks.write_csv(df.repartition(3), os.path.join(base, "csv"))
-    head = tables.read_csv_head(spark, os.path.join(base, "csv"), 2, ["review_id"], schema=SCHEMA, multiline=True)
-    assert [r.review_id for r in head.collect()] == [1, 2]
     sinks.write_json_lines(df, os.path.join(base, "json"))
     back = tables.read_json_lines(spark, os.path.join(base, "json"), SCHEMA)
     assert_same_rows(rows_of(back), rows_of(df))
