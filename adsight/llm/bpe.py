@@ -18,10 +18,12 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import cache
+from struct import pack
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,8 +34,8 @@ from adsight.llm.frames import documents, numbered, stored
 LEAF = 4096
 #: Longest text that one task encodes alone.
 PIECE = 1 << 16
-#: Runs whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED = 300_000
+#: Runs whose ids a worker remembers.  The first ones it meets are kept, which frequent ones are among.
+REMEMBERED = 600_000
 VOCABULARY = "word_bpe_49k.json"
 
 
@@ -121,7 +123,7 @@ def encode_tree(text: str, path: str, leaf: int = LEAF, begin: int = 0, end: int
 
 
 class Runs:
-    """Token ids of texts, by runs between white space; remembers the runs it has seen."""
+    """Token ids of texts, by runs between white space; remembers the runs it has seen, from task to task."""
 
     def __init__(self, path: str) -> None:
         self.path = path
@@ -130,17 +132,32 @@ class Runs:
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text."""
         runs = [x.split() for x in texts]
-        new = [x for x in {x for own in runs for x in own} if x not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = list({x for own in runs for x in own})
+        new = list(set().union(*runs).difference(self.known))
         short = [x for x in new if len(x) <= LEAF]
-        for run, found in zip(short, tokenizer(self.path).encode_batch_fast(short, add_special_tokens=False), strict=True):
-            self.known[run] = np.array(found.ids, np.int32).tobytes()
+        found = tokenizer(self.path).encode_batch_fast(short, add_special_tokens=False)
+        for run, one in zip(short, found, strict=True):
+            ids = one.ids
+            self.known[run] = pack(f"={len(ids)}i", *ids)
         for run in new:
             if len(run) > LEAF:
                 self.known[run] = encode_tree(run, self.path).ids.tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) for own in runs]
+        out = [b"".join(map(self.known.__getitem__, own)) for own in runs]
+        while len(self.known) > REMEMBERED:
+            self.known.popitem()
+        return out
+
+
+@cache
+def runs_of(path: str) -> Runs:
+    """The memory of this worker process."""
+    return Runs(path)
+
+
+@cache
+def token_strings(path: str) -> pa.Array:
+    """Tokens by id."""
+    loaded = tokenizer(path)
+    return pa.array([loaded.id_to_token(i) for i in range(loaded.get_vocab_size())], pa.string())
 
 
 def _id_lists(ids: list[bytes]) -> pa.Array:
@@ -151,7 +168,7 @@ def _id_lists(ids: list[bytes]) -> pa.Array:
 def _groups(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` characters."""
     begin, total = 0, 0
-    for i, n in enumerate(pa.compute.utf8_length(texts).to_pylist()):
+    for i, n in enumerate(pc.utf8_length(texts).to_pylist()):
         total += n
         if total >= size:
             yield begin, i + 1
@@ -162,7 +179,7 @@ def _groups(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
 
 def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = Runs(path)
+        runs = runs_of(path)
         for batch in batches:
             texts = batch.column("text").fill_null("")
             for a, b in _groups(texts):
@@ -231,15 +248,23 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", piece: int = PI
 
 
 def decode_ids(encoded: DataFrame, path: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
-    """Add the text that the token ids stand for, special tokens included; null ids count as none."""
+    """Add the text that the token ids stand for, special tokens included; null ids count as none.
+
+    A tokenizer without a decoder puts a space between tokens, which array operations do for whole batches.
+    """
+    def texts_of(lists: pa.ListArray) -> pa.Array:
+        if tokenizer(path).decoder is None:
+            flat = lists.fill_null([])
+            tokens = token_strings(path).take(flat.flatten())
+            offsets = pa.array(np.cumsum([0, *pc.list_value_length(flat).to_pylist()]), pa.int32())
+            return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
+        return pa.array(tokenizer(path).decode_batch([x or [] for x in lists.to_pylist()], skip_special_tokens=False), pa.string())
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column(ids)
             for a in range(0, len(batch), 500):
-                own = [x or [] for x in lists.slice(a, 500).to_pylist()]
-                texts = tokenizer(path).decode_batch(own, skip_special_tokens=False)
                 part = batch.slice(a, 500)
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, to])
+                yield pa.record_batch([*part.columns, texts_of(part.column(ids))], names=[*batch.schema.names, to])
 
     base = encoded.drop(to)
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in base.schema)
