@@ -8,4 +8,9 @@ logs) and the job that applies it to a folder of tables:
 * ``decontaminate``  -- documents that contain benchmark passages.
 * ``secret_scan``    -- credentials, and whether many owners share them.
 * ``bpe``            -- token ids of whole texts, and back.
+* ``quality_model``  -- a quality score learnt from rough heuristics.
+* ``paragraph_dedup`` -- paragraphs that repeat across documents.
+* ``pii``            -- personal data, by form and by context.
+* ``url_filter``     -- verdicts on page addresses.
+* ``chat_log``       -- chat events folded into formatted conversations.
 """
