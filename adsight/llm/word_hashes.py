@@ -64,14 +64,17 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         row = stop
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Words of a slice of texts; null texts must have been filled."""
+def words_of(texts: pa.Array, table: np.ndarray = FOLDED) -> Words:
+    """Words of a slice of texts; null texts must have been filled.
+
+    ``table`` says what each byte counts as; those that count as 0 part words.
+    """
     kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
     at = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[at[0]:at[-1]] if data is not None else np.zeros(0, np.uint8)
     at = at - at[0]
-    folded = FOLDED[raw]
+    folded = table[raw]
     inside = np.zeros(len(raw) + 2, np.int8)
     inside[1:-1] = folded > 0
     starts, ends = np.flatnonzero(np.diff(inside) == 1), np.flatnonzero(np.diff(inside) == -1)

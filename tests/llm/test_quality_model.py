@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from adsight.llm import quality_model as model
@@ -26,3 +27,25 @@ def test_odd_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, " "), (3, "fine text")], "doc_id int, text string")
     assert {r.doc_id: r.kept for r in model.score(docs).collect()} == {1: False, 2: False, 3: True}
     assert model.score(docs.limit(0)).isEmpty()
+
+
+def test_counts_agree_with_plain_python():
+    passage = "one two three four five six seven eight nine"
+    texts = ["", "A b. # c\nA b. # c\n\nd", f"{passage} x {passage}", "Été ends!", f"{passage}\n"]
+    found = dict(zip(model.MEASURES, model.measures(pa.array(texts)), strict=True))
+    assert found["n_words"].tolist() == [len(t.split()) for t in texts]
+    assert found["word_chars"].tolist() == [len("".join(t.split())) for t in texts]
+    assert found["distinct_words"].tolist() == [len(set(t.lower().split())) for t in texts]
+    assert found["n_lines"].tolist() == [sum(map(bool, t.split("\n"))) for t in texts]
+    assert found["n_dup_lines"].tolist() == [0, 1, 0, 0, 0]
+    assert found["n_repeat_words"].tolist() == [0, 0, 18, 0, 0]
+    assert found["n_symbols"].tolist() == found["marks"].tolist() == [0, 2, 0, 0, 0]
+    assert found["stops"].tolist() == [0, 2, 0, 1, 0]
+    assert found["capitals"].tolist() == [0, 2, 0, 0, 0]
+
+
+def test_columns_of_the_same_names_are_replaced_and_others_kept(spark):
+    docs = spark.createDataFrame([(1, "fine text", "x", 7), (1, "fine text", "x", 7)], "features int, text string, quality string, votes int")
+    found = model.score(docs)
+    assert found.columns == ["features", "text", "votes", "quality", "kept"]
+    assert [tuple(r) for r in found.collect()] == [(1, "fine text", 7, 1.0, True)] * 2
