@@ -27,6 +27,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--feeds", required=True, help="folder holding <feed>.parquet datasets")
     run.add_argument("--output", help="folder for the job's own outputs")
+    run.add_argument("--earlier-run", help="output folder of a finished segmentation to report on, instead of a new one")
     run.add_argument("--checkpoints", help="shared folder for checkpoints; default: spark.checkpoint.dir of the configuration")
     run.add_argument("--show", type=int, default=0, help="print this many result rows")
     run.add_argument("--save", help="also write the result here")
@@ -54,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session(f"adsight-{args.job}", extra_conf={"spark.checkpoint.dir": args.checkpoints} if args.checkpoints else None)
     fn = JOBS[args.job]
-    kwargs = {"output_dir": args.output} if args.output and "output_dir" in inspect.signature(fn).parameters else {}
+    given = {"output_dir": args.output, "earlier_run": args.earlier_run}
+    kwargs = {name: value for name, value in given.items() if value and name in inspect.signature(fn).parameters}
     result = fn(spark, args.feeds, **kwargs)
     if args.save:
         {"parquet": write_parquet, "csv": write_csv, "json": write_json_lines}[args.format](result, args.save)

@@ -87,6 +87,21 @@ def persona_report(traits: DataFrame) -> DataFrame:
         (F.col("verified_pct") * 100).alias("verified_pct"))
 
 
+def reviewer_personas(labelled: DataFrame, personas: DataFrame) -> DataFrame:
+    """Each author's most frequent cluster (the lower one on a tie), its share of their reviews and its persona.
+
+    ``personas`` has ``cluster`` and ``cluster_name``, one row per cluster.
+    Reviews without an author are left out.
+    """
+    counts = labelled.where(F.col("user_id").isNotNull()).groupBy("user_id", "cluster").agg(F.count(F.lit(1)).alias("n"))
+    top = counts.groupBy("user_id").agg(
+        F.sum("n").alias("reviews"), F.max(F.struct("n", (-F.col("cluster")).alias("lower"))).alias("top"))
+    return (top.select("user_id", "reviews", (-F.col("top.lower")).alias("cluster"),
+                       (F.col("top.n") / F.col("reviews")).alias("cluster_share"))
+            .join(personas.select("cluster", "cluster_name"), "cluster", "left")
+            .select("user_id", "reviews", "cluster", "cluster_share", "cluster_name"))
+
+
 def order_clusters(sizes: DataFrame, by: str = "size") -> DataFrame:
     """Clusters by size descending (ties to the lower cluster), or by label."""
     if by == "size":

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adsight.operators.ordering import with_positions
 from adsight.sources.tables import require_columns
 
 SEGMENT_METRICS = ["avg_ads_seen", "avg_clicks", "avg_ctr", "num_users"]
@@ -34,6 +35,25 @@ def segment_summary(features: DataFrame, segments: DataFrame) -> DataFrame:
             .orderBy("prediction"))
 
 
+def segment_ads(displays: DataFrame, impressions: DataFrame, segments: DataFrame, min_views: int = 10) -> DataFrame:
+    """Views, clicks and CTR of every ad in every segment, best CTR first; ads below ``min_views`` drop out.
+
+    Impressions without a click flag are no views.  Positions come from one
+    range-partitioned ordering, so a segment with very many ads is not sorted
+    in a single task.
+    """
+    shown = label_users(displays.select("uuid", "display_id"), segments).select("display_id", "prediction")
+    ads = (shown.join(impressions.where("clicked is not null"), "display_id").groupBy("prediction", "ad_id")
+           .agg(F.count(F.lit(1)).alias("total_views"), F.sum(F.col("clicked").cast("long")).alias("total_clicks"))
+           .where(F.col("total_views") >= min_views)
+           .withColumn("ctr", F.col("total_clicks") / F.col("total_views")))
+    placed = with_positions(ads, [F.col("prediction").asc(), F.col("ctr").desc(), F.col("ad_id").asc()])
+    first = placed.groupBy("prediction").agg(F.min("position").alias("first"))
+    return placed.join(first, "prediction").select(
+        "prediction", (F.col("position") - F.col("first") + 1).cast("int").alias("position"), "ad_id",
+        "total_views", "total_clicks", "ctr")
+
+
 def segment_kpis(summary: DataFrame) -> DataFrame:
     """Total users, number of segments and the pooled CTR over all labelled users."""
     return summary.agg(

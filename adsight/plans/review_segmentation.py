@@ -139,15 +139,25 @@ PERSONA_SCHEMA = ("cluster int, cluster_name string, avg_rating double, avg_leng
                   "verified_pct double")
 
 
-def review_cluster_personas(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Segment the reviews and return the persona report of the fitted clusters."""
-    out = output_dir or work_folder(spark, "review-personas")
-    segment_reviews(read_table(spark, tables, "reviews"), out)
+def review_cluster_personas(spark: SparkSession, tables: str, output_dir: str | None = None,
+                            earlier_run: str | None = None) -> DataFrame:
+    """The persona report of a review segmentation: that in the folder ``earlier_run``, else a new one."""
+    out = earlier_run or output_dir or work_folder(spark, "review-personas")
+    if not earlier_run:
+        segment_reviews(read_table(spark, tables, "reviews"), out)
     return read_csv(spark, os.path.join(out, "cluster_personas"), schema=PERSONA_SCHEMA)
 
 
-def review_cluster_profiles(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Segment the reviews and return the profile of each fitted cluster."""
-    out = output_dir or work_folder(spark, "review-profiles")
-    segment_reviews(read_table(spark, tables, "reviews"), out)
+def review_cluster_profiles(spark: SparkSession, tables: str, output_dir: str | None = None,
+                            earlier_run: str | None = None) -> DataFrame:
+    """The profile of each cluster of a review segmentation: that in the folder ``earlier_run``, else a new one."""
+    out = earlier_run or output_dir or work_folder(spark, "review-profiles")
+    if not earlier_run:
+        segment_reviews(read_table(spark, tables, "reviews"), out)
     return read_csv(spark, os.path.join(out, "cluster_profiles"), schema=PROFILE_SCHEMA)
+
+
+def reviewer_personas(labelled: DataFrame, earlier_run: str) -> DataFrame:
+    """One persona per author of ``labelled``, named by the persona report stored in ``earlier_run``."""
+    personas = read_csv(labelled.sparkSession, os.path.join(earlier_run, "cluster_personas"), schema=PERSONA_SCHEMA)
+    return profiles.reviewer_personas(labelled, personas)

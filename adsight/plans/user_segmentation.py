@@ -8,6 +8,7 @@ unless ``adsight.output.dir`` is set).
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,16 +187,35 @@ def elbow_sweep(spark: SparkSession, tables: str, ks: range = range(2, 11)) -> D
 SUMMARY_SCHEMA = "prediction int, num_users bigint, avg_ads_seen double, avg_clicks double, avg_ctr double"
 
 
-def user_segment_summary(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Run the user segmentation and return the per-segment summary it exports."""
-    out = _out(spark, "user-segment-summary", output_dir)
-    user_segmentation(spark, tables, out)
+def user_segment_summary(spark: SparkSession, tables: str, output_dir: str | None = None,
+                         earlier_run: str | None = None) -> DataFrame:
+    """The per-segment summary that a user segmentation exports.
+
+    ``earlier_run`` is the output folder of a finished segmentation, whose
+    summary is then read; without it, users are segmented now.
+    """
+    out = earlier_run or _out(spark, "user-segment-summary", output_dir)
+    if not earlier_run:
+        user_segmentation(spark, tables, out)
     return read_csv(spark, os.path.join(out, "segment_summary"), schema=SUMMARY_SCHEMA)
 
 
-def user_segment_kpis(spark: SparkSession, tables: str, output_dir: str | None = None) -> DataFrame:
-    """Run the user segmentation and return its headline numbers (users, segments, pooled rate)."""
-    return segments.segment_kpis(user_segment_summary(spark, tables, output_dir))
+def user_segment_kpis(spark: SparkSession, tables: str, output_dir: str | None = None,
+                      earlier_run: str | None = None) -> DataFrame:
+    """Headline numbers (users, segments, pooled rate) of a user segmentation, an earlier one if given."""
+    return segments.segment_kpis(user_segment_summary(spark, tables, output_dir, earlier_run))
+
+
+def segment_ad_report(spark: SparkSession, tables: str, earlier_run: str, since: datetime) -> DataFrame:
+    """Which ads work in which segment, over displays from ``since`` on.
+
+    Takes the labels that a finished segmentation stored in its output folder
+    and fits nothing; fails when they are missing.
+    """
+    labels = read_parquet(spark, os.path.join(earlier_run, "customer_segments"))
+    displays = read_table(spark, tables, "displays", ["display_id", "uuid", "ts"]).where(F.col("ts") >= F.lit(since))
+    impressions = read_table(spark, tables, "impressions", ["display_id", "ad_id", "clicked"])
+    return segments.segment_ads(displays, impressions, labels)
 
 
 # Impression-grain features divided by their sample standard deviations (0 when undefined or 0).

@@ -2,6 +2,7 @@ import glob
 import math
 import os
 import tempfile
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -248,3 +249,19 @@ def test_fitted_user_kpis(spark, sf01):
     assert row.total_users == len(feats)
     assert 1 <= row.num_segments <= 4
     assert math.isclose(row.global_ctr, sum(f[2] for f in feats) / sum(f[1] for f in feats), rel_tol=1e-9)
+
+
+def test_reports_on_an_earlier_run_fit_nothing(spark, sf01):
+    out, elsewhere = _tmp(), _tmp()
+    user_segmentation.user_segmentation(spark, sf01, out)
+    review_segmentation.review_segmentation(spark, sf01, out)
+    # A folder without feeds: anything but reading the stored reports would fail.
+    assert sum(r.num_users for r in user_segmentation.user_segment_summary(spark, elsewhere, earlier_run=out).collect()) > 0
+    assert user_segmentation.user_segment_kpis(spark, elsewhere, earlier_run=out).first().num_segments > 0
+    assert review_segmentation.review_cluster_profiles(spark, elsewhere, earlier_run=out).count() > 0
+    assert review_segmentation.review_cluster_personas(spark, elsewhere, earlier_run=out).count() > 0
+
+
+def test_ads_by_segment_needs_stored_labels(spark, sf01):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        user_segmentation.segment_ad_report(spark, sf01, _tmp(), datetime(2026, 6, 21))
