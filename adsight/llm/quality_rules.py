@@ -3,9 +3,14 @@
 Fixed cutoffs suit one language or one kind of page.  Here every document gets
 a few measures, the measures of each (language, source) group go into mergeable
 quantile sketches, and a document is rejected when a measure lies far outside
-what is usual in its group.  Two base rules hold everywhere: a document needs
-``MIN_WORDS`` words, and at most ``MAX_REPEAT_PERCENT`` percent of its words may
-lie in passages that the text repeats.
+what is usual in its group.  What is usual comes from the middle and the lower end
+of a group, which junk does not reach until it makes up half of it; and no source
+may stray too far from its language, so one that is mostly junk does not pass as
+usual.  A language with a single source has nothing else to be held against.
+
+Two base rules hold everywhere: a document needs ``MIN_WORDS`` words, and at most
+``MAX_REPEAT_PERCENT`` percent of its words may lie in passages that the text
+repeats.
 """
 
 from __future__ import annotations
@@ -27,8 +32,12 @@ SKETCH_K = 400
 MIN_GROUP = 200
 #: Measure -> how far beyond the median it may lie at least, whatever the spread.
 MEASURES = {"symbol_share": 0.05, "dup_line_share": 0.40, "repeat_share": 0.25, "word_length": 4.0}
-#: Fence: median + FENCE * (90th percentile - median).
+#: Fence: median + FENCE * (median - 10th percentile).
 FENCE = 4.0
+#: How many times as far from its language's median as the language's own fence a source's limit may lie.
+SOURCE_REACH = 2.0
+#: Quantiles by which each source, large or small, enters its language's sketch.
+SOURCE_POINTS = 20
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -93,20 +102,27 @@ def _shares() -> dict[str, Column]:
 def learn_thresholds(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
     """Upper limit of each measure for every (language, source) group, nulls being a group too.
 
-    Groups below ``MIN_GROUP`` rows take the limits of their language, whose
-    sketch is merged from those of its groups.
+    Groups below ``MIN_GROUP`` rows take the limits of their language, in whose
+    sketch every source weighs the same.  Larger ones have their own, up to
+    ``SOURCE_REACH`` times as far out as their language's.
     """
     shares = _shares()
     groups = measured.groupBy(F.col(lang).alias("lang"), F.col(source).alias("source")).agg(
         F.count(F.lit(1)).alias("n"),
         *[F.kll_sketch_agg_double(c, F.lit(SKETCH_K)).alias(m) for m, c in shares.items()])
     groups = stored(groups, "quality-sketches")
-    langs = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"{m}_all") for m in shares])
+    ranks = F.array(*[F.lit((i + 0.5) / SOURCE_POINTS) for i in range(SOURCE_POINTS)])
+    points = groups.select("lang", F.inline(F.arrays_zip(*[
+        F.kll_sketch_get_quantile_double(m, ranks).alias(m) for m in shares])).alias(*shares))
+    langs = points.groupBy("lang").agg(*[F.kll_sketch_agg_double(m, F.lit(SKETCH_K)).alias(f"{m}_all") for m in shares])
 
     def limit(name: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(name)).otherwise(F.col(f"{name}_all"))
-        at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
-        return at(0.5) + F.greatest(F.lit(MEASURES[name]), FENCE * (at(0.9) - at(0.5)))
+        def fence(sketch: str, reach: float = 1.0) -> Column:
+            at = lambda rank: F.kll_sketch_get_quantile_double(sketch, F.lit(rank))
+            return at(0.5) + reach * F.greatest(F.lit(MEASURES[name]), FENCE * (at(0.5) - at(0.1)))
+
+        own = F.least(fence(name), fence(f"{name}_all", SOURCE_REACH))
+        return F.when(F.col("n") >= MIN_GROUP, own).otherwise(fence(f"{name}_all"))
 
     joined = groups.alias("g").join(langs.alias("a"), F.col("g.lang").eqNullSafe(F.col("a.lang")))
     return joined.select("g.lang", "g.source", *[limit(m).alias(f"max_{m}") for m in shares])

@@ -39,6 +39,16 @@ def test_unusual_documents_go_and_usual_ones_stay_in_every_group(spark):
     assert {i for i, kept in found.items() if not kept} == {1000, 1001, 1002}
 
 
+def test_junk_goes_however_much_of_a_source_it_makes_up(spark):
+    # Source -> share of junk in percent.  All texts are made up for this test.
+    sources = {"clean": 0, "tidy": 0, "fair": 5, "poor": 15, "bad": 40, "worse": 70, "hot": 100}
+    rows = [(source, i % 100 < junk, " ".join(f"w{i}x{j}" + "#$" * (i % 100 < junk) for j in range(25)), "en")
+            for source, junk in sources.items() for i in range(2000 if source == "hot" else 200)]
+    measured = rules.measure(spark.createDataFrame(rows, "source string, junk boolean, text string, lang string"))
+    found = rules.judge(measured, rules.learn_thresholds(measured))
+    assert found.filter("kept = junk").groupBy("source", "junk").count().collect() == []
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     measured = rules.measure(spark.createDataFrame([], "doc_id int, text string, lang string, source string"))
     assert rules.judge(measured, rules.learn_thresholds(measured)).isEmpty()
