@@ -16,6 +16,7 @@ over its tasks; the pieces are joined per text in the same way.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from struct import pack
@@ -37,6 +38,10 @@ PIECE = 1 << 16
 #: Runs whose ids a worker remembers.  The first ones it meets are kept, which frequent ones are among.
 REMEMBERED = 600_000
 VOCABULARY = "word_bpe_49k.json"
+#: Python takes these for white space, the tokenizer does not.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: Runs between what the tokenizer takes for white space.
+RUN = re.compile(rf"(?:\S|[{SEPARATORS}])+")
 
 
 class Encoded(NamedTuple):
@@ -122,6 +127,11 @@ def encode_tree(text: str, path: str, leaf: int = LEAF, begin: int = 0, end: int
     return join(text, encode_tree(text, path, leaf, begin, cut), encode_tree(text, path, leaf, cut, end), cut, begin, end, encode)
 
 
+def runs_in(text: str) -> list[str]:
+    """Runs of characters between white space."""
+    return RUN.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+
+
 class Runs:
     """Token ids of texts, by runs between white space; remembers the runs it has seen, from task to task."""
 
@@ -131,7 +141,7 @@ class Runs:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text."""
-        runs = [x.split() for x in texts]
+        runs = [runs_in(x) for x in texts]
         new = list(set().union(*runs).difference(self.known))
         short = [x for x in new if len(x) <= LEAF]
         found = tokenizer(self.path).encode_batch_fast(short, add_special_tokens=False)

@@ -31,3 +31,11 @@ def test_ids_and_texts_match_the_tokenizer(spark):
         assert r.ids == ids
         assert r.decoded == bpe.tokenizer(PATH).decode(ids, skip_special_tokens=False)
     assert bpe.encode_texts(docs.limit(0), PATH).isEmpty()
+
+
+def test_only_what_the_tokenizer_takes_for_white_space_parts_runs(spark):
+    # Control characters put between letters for this test.
+    texts = [f"a{chr(c)}b {chr(c)} c" for c in range(0x3100) if c < 0x100 or chr(c).isspace() or 0x2000 <= c < 0x2070]
+    texts += ["a\x1cb\x1d\x1e c\x1f", "\x1c"]
+    found = bpe.encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string"), PATH).collect()
+    assert {r.doc.doc_id: r.ids for r in found} == {i: whole(t) for i, t in enumerate(texts)}
