@@ -28,6 +28,9 @@ def build_session(app_name: str = "adsight", master: str | None = None,
         "spark.ui.enabled": "false",
         # JSON objects that repeat a key are read, the last value winning.
         "spark.sql.variant.allowDuplicateKeys": "true",
+        # Streaming state grows with the feeds: keep it on disk, not in executor memory.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     conf.update(extra_conf or {})
     for key, value in conf.items():

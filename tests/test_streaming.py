@@ -5,8 +5,10 @@ import tempfile
 import pytest
 
 from adsight.operators import ads, users
+from adsight.plans.streaming_jobs import AD_TRAFFIC_MONITOR_SQL
 from adsight.streaming import aggregates as agg
-from support import assert_same_rows, rows_of
+from adsight.streaming import traffic
+from support import assert_same_rows, check_against_sql, rows_of
 
 
 def _split(spark, src, folder, parts):
@@ -112,3 +114,43 @@ def test_changelog_snapshots_stand_in_for_old_batches(spark, request, folder):
         agg.current_ad_stats(spark, sink, snap1)
     with pytest.raises(ValueError):
         agg.current_ad_stats(spark, sink, snapshot_batch=first)
+
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@pytest.mark.parametrize("first", ["displays", "impressions"])
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_hourly_traffic_is_corrected_by_late_rows_of_either_feed(spark, request, folder, first):
+    tables = request.getfixturevalue(folder)
+    base = tempfile.mkdtemp(prefix="adsight-stream-")
+    chunks = {name: _split(spark, f"{tables}/{name}.parquet", os.path.join(base, name), 3) for name in ("displays", "impressions")}
+    feeds = {name: os.path.join(base, f"{name}-feed") for name in chunks}
+    sink, checkpoint = agg.stream_folders(os.path.join(base, "out"))
+    arrive = lambda **upto: [_publish(chunks[name], feeds[name], n) for name, n in upto.items()]
+    run = lambda: traffic.run_traffic_stream(spark, feeds["displays"], feeds["impressions"], sink, checkpoint, max_files_per_trigger=1)
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(provider, ROCKSDB)
+    try:
+        arrive(**{"displays": 1, "impressions": 1, first: 3})
+        stopped = run()
+        arrive(displays=3, impressions=3)
+        assert run() > stopped
+        assert run() is None
+    finally:
+        spark.conf.unset(provider)
+    check_against_sql(traffic.current_traffic(spark, sink).drop("updated_by"), tables, AD_TRAFFIC_MONITOR_SQL)
+
+
+def test_a_replayed_traffic_batch_counts_once(spark):
+    sink = os.path.join(tempfile.mkdtemp(prefix="adsight-stream-"), "sink")
+    displays = spark.sql("select id as display_id, timestamp '2026-06-14 10:59:59.999999' + make_interval(0,0,0,0,0,0,id) as ts, '1' as platform from range(2)")
+    impressions = spark.sql("select 0L as display_id, explode(array(1, 1, 0, null)) as clicked union all select 9L, 1")
+    book = traffic._booking(sink)
+    book(traffic.traffic_events(displays, impressions), 0)
+    later = traffic.traffic_events(displays.where("display_id = 1"), impressions)
+    book(later, 1)
+    book(later, 1)
+    found = traffic.current_traffic(spark, sink).orderBy("window_start").collect()
+    assert [(r.window_start.minute, r.displays, r.total_views, r.total_clicks, r.ctr, r.updated_by) for r in found] == [
+        (0, 1, 3, 2, 2 / 3, 0), (0, 2, 0, 0, None, 1)]
