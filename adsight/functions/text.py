@@ -11,9 +11,9 @@ STOP_WORDS = (
     "not", "of", "on", "that", "the", "they", "this", "to", "very", "was", "with",
 )
 
-# A word: a run of two or more Unicode letters, Unicode numbers or '_'.
-WORD_PATTERN = r"[\p{L}\p{N}_]{2,}"
-ALL_DIGITS = r"\A\p{N}+\z"
+# A word: a run of two or more Unicode letters, decimal digits or '_'.
+WORD_PATTERN = r"[\p{L}\p{Nd}_]{2,}"
+ALL_DIGITS = r"\A\p{Nd}+\z"
 # ASCII white space: space, tab, newline, vertical tab, form feed, carriage return.
 ASCII_SPACE_RUN = "[ \t\n\u000b\f\r]+"
 

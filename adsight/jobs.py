@@ -37,6 +37,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "elbow_sweep": user_segmentation.elbow_sweep,
     "ad_stats_streaming": streaming_jobs.ad_stats_streaming,
     "user_features_streaming": streaming_jobs.user_features_streaming,
+    "ad_traffic_monitor": streaming_jobs.ad_traffic_monitor,
     "clean_price": review_reports.clean_price,
     "coerce_review_numbers": review_reports.coerce_review_numbers,
     "has_price_listed": review_reports.has_price_listed,
@@ -64,7 +65,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "price_cleaning_audit": price_reports.price_cleaning_audit,
     "review_price_repair": price_reports.review_price_repair,
     "review_line_scan": price_reports.review_line_scan,
+    "review_features": review_reports.review_features,
     "review_segmentation": review_segmentation.review_segmentation,
+    "review_model_scoring": review_segmentation.review_model_scoring,
     "review_cluster_personas": review_segmentation.review_cluster_personas,
     "review_cluster_profiles": review_segmentation.review_cluster_profiles,
     "user_segment_kpis": user_segmentation.user_segment_kpis,

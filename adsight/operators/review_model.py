@@ -4,8 +4,8 @@ Fitting computes the two data-dependent constants of the review features --
 the lower median price and the most frequent departments -- from all rows,
 before incomplete rows are dropped.  The fitted model stores them as params,
 so a saved and reloaded pipeline scores new rows with the training-time
-bands and department columns.  Per-user review counts are recomputed on the
-rows being scored.
+bands and department columns.  Per-user review counts are taken over the rows
+being scored, unless these already carry a ``user_review_number``.
 """
 
 from __future__ import annotations
@@ -91,7 +91,8 @@ class ReviewFeatureModel(Model, _FeatureParams, DefaultParamsReadable, DefaultPa
         df = rv.text_lengths(dataset)
         df = rv.log_features(df)
         df = rv.rating_deviation(df)
-        df = rv.user_review_counts(df)
+        if "user_review_number" not in df.columns:
+            df = rv.user_review_counts(df)
         df = df.withColumns({
             "verified_purchase_int": F.col("verified_purchase").cast("int"),
             "has_price_listed": rv.has_price_listed("price"),
@@ -101,3 +102,15 @@ class ReviewFeatureModel(Model, _FeatureParams, DefaultParamsReadable, DefaultPa
         cats = [(0, v, n) for v, n in zip(self.getOrDefault(self.categoryValues),
                                           self.getOrDefault(self.categoryNames))]
         return df.withColumns(rv.category_flags(cats)) if cats else df
+
+
+def feature_table(reviews: DataFrame) -> DataFrame:
+    """The features that reviews are clustered on, one row per complete review.
+
+    The median price, the departments and the authors' review counts come from
+    all rows.  ``category_flags`` holds one flag per department kept, in rank order.
+    """
+    model = ReviewFeaturizer().fit(reviews)
+    flags = [F.col(c) for c in model.getOrDefault(model.categoryNames)]
+    complete = model.transform(reviews.where(rv.complete_rows() & ~F.isnan("rating")).transform(rv.user_review_counts, reviews))
+    return complete.select("review_id", *BASE_FEATURES, (F.array(*flags) if flags else F.array().cast("array<int>")).alias("category_flags"))

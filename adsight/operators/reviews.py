@@ -114,14 +114,16 @@ def sentiment(rating: Column | str = "rating") -> Column:
 AUTHOR_SALTS = 64
 
 
-def user_review_counts(reviews: DataFrame) -> DataFrame:
+def user_review_counts(reviews: DataFrame, among: DataFrame | None = None) -> DataFrame:
     """Add ``user_review_number``: the author's number of rows, 1 for a NULL author.
 
+    Rows are counted in ``among``, by default in ``reviews`` itself.
+
     A grouped count joined back on the author and a salt.  The salt spreads the
     reviews of a prolific author, and those without an author, over
     ``AUTHOR_SALTS`` partitions; the counts are repeated for every salt.
     """
-    counts = (reviews.where(F.col("user_id").isNotNull())
+    counts = ((reviews if among is None else among).where(F.col("user_id").isNotNull())
               .groupBy("user_id").agg(F.count(F.lit(1)).alias("_user_rows"))
               .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(AUTHOR_SALTS - 1)))))
     salted = reviews.withColumn("_salt", (F.monotonically_increasing_id() % AUTHOR_SALTS).cast("int"))

@@ -121,3 +121,36 @@ def final_user_report(features: DataFrame, segments: DataFrame) -> DataFrame:
     """Per-user features with the user's segment label (inner join on uuid)."""
     return label_users(features, segments).select(
         "uuid", "total_ads_seen", "total_clicks", "click_through_rate", "prediction")
+
+
+def segment_migration(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Users per combination of segments in two runs, with their mean CTR in each.
+
+    Both runs are ``(uuid, prediction, click_through_rate)``, one row per user.  A
+    user absent from a run has no segment and no rate there, so new and lost users
+    form rows of their own.
+    """
+    side = lambda run, when: run.select("uuid", F.col("prediction").alias(f"segment_{when}"), F.col("click_through_rate").alias(f"ctr_{when}"))
+    return (side(before, "before").join(side(after, "after"), "uuid", "full")
+            .groupBy("segment_before", "segment_after")
+            .agg(F.count(F.lit(1)).alias("users"), F.avg("ctr_before").alias("avg_ctr_before"), F.avg("ctr_after").alias("avg_ctr_after")))
+
+
+def table_differences(meant: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Every user whose rows in a loaded segment table are not what was meant, and why.
+
+    ``meant`` and ``loaded`` hold ``(uuid, prediction)``; ``meant`` has one row per
+    user, ``loaded`` is whatever the serving table holds.  ``problem`` is the first
+    that applies: ``missing`` from the table, ``extra`` in it, ``repeated`` there or
+    ``different``.  Equal contents give no row.  One aggregate over both sides, so
+    a user repeated very often is counted where the rows lie.
+    """
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    label = F.lit(None).cast("int")
+    sides = meant.select("uuid", F.col("prediction").alias("expected"), one.alias("meant"), label.alias("found"), none.alias("loaded")).unionAll(
+        loaded.select("uuid", label, none, F.col("prediction"), one))
+    users = sides.groupBy("uuid").agg(F.max("expected").alias("expected"), F.sum("meant").alias("meant"), F.max("found").alias("found"),
+                                      F.sum("loaded").alias("loaded_rows"))
+    problem = (F.when(F.col("loaded_rows") == 0, "missing").when(F.col("meant") == 0, "extra").when(F.col("loaded_rows") > 1, "repeated")
+               .when(~F.col("found").eqNullSafe(F.col("expected")), "different"))
+    return users.withColumn("problem", problem).where(F.col("problem").isNotNull()).select("uuid", "problem", "expected", "loaded_rows")

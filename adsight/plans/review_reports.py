@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adsight.operators import explore
 from adsight.operators import reviews as rv
+from adsight.operators.review_model import feature_table
 from adsight.sources.tables import read_table
 
 
@@ -134,6 +135,11 @@ def head_rows(spark: SparkSession, tables: str) -> DataFrame:
     return explore.head_rows(_reviews(spark, tables), 10, ["review_id", "user_id", "rating", "title", "text"])
 
 
+def review_features(spark: SparkSession, tables: str) -> DataFrame:
+    """The complete feature table on which reviews are clustered."""
+    return feature_table(_reviews(spark, tables))
+
+
 # SQL pieces shared by the statements below.
 def _dec(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '[0-9.]+') THEN TRY_CAST({c} AS DOUBLE) END)"
@@ -233,8 +239,8 @@ LIMIT 5
 
 _STOPS = ("['a','and','are','but','for','have','i','in','is','it','my','not','of','on','that','the',"
           "'they','this','to','very','was','with']")
-_TOKENS = (f"list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{N}}_]{{2,}}'), "
-           f"lambda w: NOT list_contains({_STOPS}, w) AND NOT regexp_full_match(w, '\\p{{N}}+'))")
+_TOKENS = (f"list_filter(regexp_extract_all(lower(text), '[\\p{{L}}\\p{{Nd}}_]{{2,}}'), "
+           f"lambda w: NOT list_contains({_STOPS}, w) AND NOT regexp_full_match(w, '\\p{{Nd}}+'))")
 
 TOKENIZE_REVIEWS_SQL = f"SELECT review_id, {_TOKENS} AS tokens FROM reviews WHERE text IS NOT NULL"
 
@@ -295,3 +301,21 @@ SELECT r.review_id, CAST(n.rank AS INTEGER) AS category_rank,
 FROM reviews r CROSS JOIN numbered n
 """
 
+# Each feature by the rule of the report of its own, over the complete reviews; row numbers tell repeats apart.
+REVIEW_FEATURES_SQL = f"""
+WITH top AS (SELECT list(main_category ORDER BY rank) AS kept FROM ({TOP_CATEGORIES_SQL}) t WHERE main_category IS NOT NULL),
+     authors AS (SELECT user_id, COUNT(*) AS n FROM reviews WHERE user_id IS NOT NULL GROUP BY user_id)
+SELECT review_id, CAST(length(text) AS INTEGER) AS review_length,
+       CAST(len(regexp_split_to_array(text, '[ \\t\\n\\v\\f\\r]+')) AS INTEGER) AS review_word_count,
+       CAST(length(title) AS INTEGER) AS title_length, CAST(verified_purchase AS INTEGER) AS verified_purchase_int,
+       ln(1 + CAST(COALESCE(helpful_vote, 0) AS DOUBLE)) AS log_upvote, ln(1 + {_int('rating_number')}) AS log_product_reviews,
+       ln(1 + {_dec('price')}) AS log_price, abs(rating - {_dec('average_rating')}) AS rating_deviation,
+       CAST(COALESCE(a.n, 1) AS BIGINT) AS user_review_number,
+       CAST(abs(rating - {_dec('average_rating')}) >= 2 AS INTEGER) AS is_extreme_rating,
+       1 AS has_price_listed, 0 AS price_cat_no_price, CAST({_dec('price')} < 0.5 * m AS INTEGER) AS price_cat_low,
+       CAST({_dec('price')} >= 0.5 * m AND {_dec('price')} < 1.5 * m AS INTEGER) AS price_cat_medium,
+       CAST({_dec('price')} >= 1.5 * m AS INTEGER) AS price_cat_high,
+       list_transform(COALESCE(kept, []), lambda c: CAST(COALESCE(c = main_category, false) AS INTEGER)) AS category_flags
+FROM reviews r LEFT JOIN authors a USING (user_id), top, (SELECT median_price AS m FROM ({MEDIAN_PRICE_SQL}) p) x
+WHERE {_COMPLETE} AND NOT isnan(rating)
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.operators import clustering, profiles
+from adsight.operators import reviews as rv
 from adsight.operators.review_model import COMPLETENESS_FEATURES, ReviewFeaturizer
 from adsight.session import work_folder
 from adsight.sources.sinks import write_csv, write_parquet
@@ -161,3 +162,31 @@ def reviewer_personas(labelled: DataFrame, earlier_run: str) -> DataFrame:
     """One persona per author of ``labelled``, named by the persona report stored in ``earlier_run``."""
     personas = read_csv(labelled.sparkSession, os.path.join(earlier_run, "cluster_personas"), schema=PERSONA_SCHEMA)
     return profiles.reviewer_personas(labelled, personas)
+
+
+#: Reviews from 2025-01-01 UTC on (epoch milliseconds) are newer than the model that the scoring job trains where it is given none.
+TRAINED_UNTIL = 1_735_689_600_000
+
+
+def score_reviews(arrived: DataFrame, everything: DataFrame, earlier_run: str) -> DataFrame:
+    """Price band and cluster of every complete review in ``arrived``, by the model stored in ``earlier_run``.
+
+    Nothing is fitted: median price, departments, deviations and centres stay as
+    stored.  Only the authors' review counts are taken anew, over ``everything``.
+    """
+    stored = clustering.load_clusters(os.path.join(earlier_run, "model"))
+    counted = rv.user_review_counts(arrived.where(rv.complete_rows() & ~F.isnan("rating")), everything)
+    return stored.label(counted, "cluster").select("review_id", "price_category", "cluster")
+
+
+def review_model_scoring(spark: SparkSession, tables: str, output_dir: str | None = None, earlier_run: str | None = None,
+                         since: int = TRAINED_UNTIL) -> DataFrame:
+    """Label the reviews from ``since`` on with the model of an earlier run, or of one over all older reviews."""
+    reviews = read_table(spark, tables, "reviews")
+    out = output_dir or work_folder(spark, "review-scoring")
+    if not earlier_run:
+        earlier_run = os.path.join(out, "training")
+        segment_reviews(reviews.where(F.col("timestamp") < since), earlier_run)
+    path = os.path.join(out, "scored_reviews")
+    write_parquet(score_reviews(reviews.where(F.col("timestamp") >= since), reviews, earlier_run), path)
+    return read_parquet(spark, path)

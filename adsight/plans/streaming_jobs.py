@@ -40,7 +40,7 @@ def ad_traffic_monitor(spark: SparkSession, tables: str, output_dir: str | None
 
 # The same table from both whole feeds at once.
 AD_TRAFFIC_MONITOR_SQL = """
-WITH shown AS (SELECT display_id, to_timestamp((epoch_us(ts) // 3600000000) * 3600)::TIMESTAMP AS window_start, platform FROM displays),
+WITH shown AS (SELECT display_id, make_timestamp((epoch_us(ts) // 3600000000) * 3600000000) AS window_start, platform FROM displays),
      views AS (SELECT window_start, platform, COUNT(*) AS v, COUNT(*) FILTER (WHERE clicked = 1) AS c
                FROM shown JOIN impressions USING (display_id) WHERE clicked IS NOT NULL GROUP BY ALL)
 SELECT window_start, platform, CAST(COUNT(*) AS BIGINT) AS displays, CAST(COALESCE(ANY_VALUE(v), 0) AS BIGINT) AS total_views,

@@ -138,7 +138,7 @@ def user_segmentation(spark: SparkSession, tables: str, output_dir: str | None =
     features = users.user_features(_displays(spark, tables), _impressions(spark, tables), "impression")
     fitted, laid = segment_users(features, out, scale=True)
     labelled = fitted.label(laid).select("uuid", *FEATURES, "prediction")
-    write_parquet(labelled.select("uuid", "prediction"), os.path.join(out, "customer_segments"))
+    store_segments(laid, labelled, out)
     labels = read_parquet(spark, os.path.join(out, "customer_segments"))
     export_segment_summary(laid, labels, os.path.join(out, "segment_summary"))
     laid.unpersist()
@@ -218,6 +218,21 @@ def segment_ad_report(spark: SparkSession, tables: str, earlier_run: str, since:
     return segments.segment_ads(displays, impressions, labels)
 
 
+def store_segments(features: DataFrame, labels: DataFrame, run: str) -> None:
+    """Keep a run's user features and ``(uuid, prediction)`` labels in its folder, for later reports."""
+    write_parquet(features.select("uuid", *FEATURES), os.path.join(run, "user_features"))
+    write_parquet(labels.select("uuid", "prediction"), os.path.join(run, "customer_segments"))
+
+
+def segment_migration(spark: SparkSession, before: str, after: str) -> DataFrame:
+    """How users moved between the segments of two stored runs; fits nothing and fails where a run lacks its tables."""
+    def run(folder: str) -> DataFrame:
+        return segments.label_users(read_parquet(spark, os.path.join(folder, "user_features")),
+                                    read_parquet(spark, os.path.join(folder, "customer_segments")))
+
+    return segments.segment_migration(run(before), run(after))
+
+
 # Impression-grain features divided by their sample standard deviations (0 when undefined or 0).
 SCALE_USER_FEATURES_SQL = """
 WITH f AS (

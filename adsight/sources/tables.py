@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import types as T
 
 from adsight.sources.schemas import TABLES
@@ -51,6 +51,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 _UNQUOTED_EMPTY = "\u0000"
 
 
+def csv_reader(spark: SparkSession, multiline: bool = False) -> DataFrameReader:
+    """Reader of the CSV dialect that ``sinks.write_csv`` writes, without a schema."""
+    return (spark.read.option("header", True)
+            .option("multiLine", multiline)
+            .option("escape", '"')
+            .option("nullValue", _UNQUOTED_EMPTY)
+            .option("emptyValue", "")
+            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              multiline: bool = False) -> DataFrame:
     """Read CSV with a header, as written by ``sinks.write_csv``.
@@ -59,12 +69,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     ``multiline`` must be set for files whose text fields contain newlines.
     NULL and empty strings are told apart.
     """
-    reader = (spark.read.option("header", True)
-              .option("multiLine", multiline)
-              .option("escape", '"')
-              .option("nullValue", _UNQUOTED_EMPTY)
-              .option("emptyValue", "")
-              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"))
+    reader = csv_reader(spark, multiline)
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -106,7 +111,7 @@ def require_columns(df: DataFrame, required: list[str] | tuple[str, ...], what:
     return df
 
 
-def select_present(df: DataFrame, columns: list[str], required: tuple[str, ...] = ()) -> DataFrame:
+def select_present(df: DataFrame, columns: list[str], required: tuple[str, ...] = (), what: str = "input") -> DataFrame:
     """Project the listed columns that exist, in list order; guard the required ones."""
-    require_columns(df, list(required))
+    require_columns(df, list(required), what)
     return df.select(*[c for c in columns if c in df.columns])
