@@ -12,5 +12,6 @@ logs) and the job that applies it to a folder of tables:
 * ``paragraph_dedup`` -- paragraphs that repeat across documents.
 * ``pii``            -- personal data, by form and by context.
 * ``url_filter``     -- verdicts on page addresses.
+* ``domain_sampling`` -- documents drawn by their likeness to a target collection.
 * ``chat_log``       -- chat events folded into formatted conversations.
 """
