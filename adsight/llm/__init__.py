@@ -13,5 +13,6 @@ logs) and the job that applies it to a folder of tables:
 * ``pii``            -- personal data, by form and by context.
 * ``url_filter``     -- verdicts on page addresses.
 * ``domain_sampling`` -- documents drawn by their likeness to a target collection.
+* ``prefix_trie`` -- opening turns that conversations share.
 * ``chat_log``       -- chat events folded into formatted conversations.
 """
