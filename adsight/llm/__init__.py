@@ -10,6 +10,7 @@ logs) and the job that applies it to a folder of tables:
 * ``bpe``            -- token ids of whole texts, and back.
 * ``quality_model``  -- a quality score learnt from rough heuristics.
 * ``paragraph_dedup`` -- paragraphs that repeat across documents.
+* ``suffix_dedup`` -- passages of earlier documents removed to the byte.
 * ``pii``            -- personal data, by form and by context.
 * ``url_filter``     -- verdicts on page addresses.
 * ``domain_sampling`` -- documents drawn by their likeness to a target collection.
