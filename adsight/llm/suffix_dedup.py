@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ GRAM = 16
 #: Bytes of text handled at once; longer texts are cut for finding stretches, with an overlap.
 CHUNK = 2 << 20
 #: Bytes of text whose stretches make up one bucket, on average.
-BUCKET = 64 << 20
+BUCKET = 16 << 20
 #: Different stretches of one anchor that a chunk sends to its bucket; where there are more, all but one go on to be compared.
 LOCAL = 16
 #: Stretches of one anchor that are compared in one suffix array.
@@ -272,10 +273,27 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches, sorted by anchor, to the places of repeated strings; an anchor's stretches share a suffix array."""
     def places(rows: pa.Table) -> pa.RecordBatch:
-        owner, start, stop = repeated_strings(rows["piece"].to_pylist(), rows["id"].to_numpy())
-        at = rows["start"].to_numpy()[owner]
-        return pa.record_batch([rows["id"].combine_chunks().take(pa.array(owner)), rows["mark"].combine_chunks().take(pa.array(owner)),
-                                pa.array(at + start, pa.int32()), pa.array(at + stop, pa.int32())], names=["id", "mark", "start", "stop"])
+        ids, start = rows["id"].to_numpy(), rows["start"].to_numpy()
+        # Equal stretches stand in the suffix array once, for the first document that has them.
+        coded = rows["piece"].combine_chunks().dictionary_encode()
+        code = coded.indices.to_numpy()
+        order = np.lexsort((ids, code))
+        begins = _runs(code[order])
+        first = ids[order[begins]]
+        piece, begin, stop = repeated_strings(coded.dictionary.to_pylist(), first)
+        copies = np.flatnonzero(ids > first[code])
+        lengths = pc.binary_length(rows["piece"]).to_numpy()
+        # The strings found in a stretch go wherever the first document has it.
+        firsts = order[ids[order] == first[code[order]]]
+        held = np.searchsorted(code[firsts], [piece, piece + 1])
+        times = held[1] - held[0]
+        hit = np.repeat(np.arange(len(piece)), times)
+        place = firsts[np.arange(len(hit)) - np.repeat(np.cumsum(times) - times - held[0], times)]
+        row = pa.array(np.concatenate([copies, place]))
+        return pa.record_batch([rows["id"].combine_chunks().take(row), rows["mark"].combine_chunks().take(row),
+                                pa.array(np.concatenate([start[copies], start[place] + begin[hit]]), pa.int32()),
+                                pa.array(np.concatenate([start[copies] + lengths[copies], start[place] + stop[hit]]), pa.int32())],
+                               names=["id", "mark", "start", "stop"])
 
     waiting: list[pa.RecordBatch] = []
     size = 0
