@@ -357,14 +357,19 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     verdicts = stored(texts.mapInArrow(_dealt(buckets), packed).repartition(buckets, "bucket").sortWithinPartitions("bucket")
                       .mapInArrow(_settled, _VERDICT), "stretch-verdicts")
 
-    asked = verdicts.filter("anchor is not null").groupBy("id", "mark").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("places"))
-    pieces = stored(texts.join(asked, ["id", "mark"]).select("id", "mark", "text", "places").mapInArrow(
-        _cut_out, "anchor bigint, id bigint, mark int, start int, piece binary"), "stretches-to-compare")
-    crowded = stored(pieces.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
-    compared = (pieces.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+    asked = verdicts.filter("anchor is not null")
+    crowded = stored(asked.groupBy("anchor").count().filter(F.col("count") > CROWD).select("anchor"), "crowded-anchors")
+
+    def pieces(part: DataFrame) -> DataFrame:
+        """The bytes of the stretches in ``part``."""
+        places = part.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "length", "anchor")).alias("places"))
+        # All columns stay, so that this join and the last one share a shuffle of the texts.
+        return keyed.join(places, ["id", "mark"]).mapInArrow(_cut_out, "anchor bigint, id bigint, mark int, start int, piece binary")
+
+    compared = (pieces(asked.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
                 .mapInArrow(_compared, "id bigint, mark int, start int, stop int"))
 
-    strings = pieces.join(crowded, "anchor").select("anchor", "id", "mark", "start", "piece", F.explode(
+    strings = pieces(asked.join(crowded, "anchor")).select("anchor", "id", "mark", "start", "piece", F.explode(
         F.sequence(F.lit(0), F.octet_length("piece") - SPAN)).alias("at")).select(
         "anchor", "id", "mark", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(F.substring("piece", F.col("at") + 1, F.lit(SPAN))).alias("string"))
     first = strings.groupBy("anchor", "string").agg(F.min("id").alias("first"))
@@ -373,7 +378,7 @@ def without_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id") ->
     copied = verdicts.filter("anchor is null").select("id", "mark", "start", (F.col("start") + F.col("length")).alias("stop"))
     spans = copied.unionAll(compared).unionAll(one_by_one).groupBy("id", "mark").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     kind = keyed.schema["doc"].dataType.simpleString()
-    return keyed.join(stored(spans, "repeated-spans"), ["id", "mark"], "left").select("doc", "text", "spans").mapInArrow(
+    return keyed.join(spans, ["id", "mark"], "left").mapInArrow(
         _kept, f"doc {kind}, removed array<struct<start: int, stop: int>>, kept binary")
 
 
