@@ -48,7 +48,7 @@ LOCAL = 16
 #: Stretches of one anchor that are compared in one suffix array.
 CROWD = 4096
 #: Bytes of stretches in one suffix array.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 OPEN, REMOVED, COMPARED, CROWDED = range(4)
 _PLACE = [("id", np.int64), ("mark", np.int32), ("start", np.int32), ("length", np.uint8)]
 _STRETCH = [("anchor", np.uint64), ("content", np.uint64), *_PLACE, ("kind", np.uint8)]
@@ -196,7 +196,7 @@ def suffix_order(text: np.ndarray, depth: int = SPAN) -> np.ndarray:
     n = len(text)
     step = np.sign(np.diff(text.astype(np.int16)))
     change = np.append(np.flatnonzero(step), n - 1)  # equal bytes take the type of the first change after them
-    smaller = np.append(step, 1)[change[np.searchsorted(change, np.arange(n))]] > 0
+    smaller = np.repeat(np.append(step, 1)[change] > 0, np.diff(change, prepend=-1))
     direct = np.flatnonzero(smaller)
     padded = np.concatenate([text, np.zeros(depth, np.uint8)])
     keys = np.lib.stride_tricks.sliding_window_view(padded, depth)[direct].view(f"S{depth}").ravel()
@@ -229,7 +229,7 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray) -> tuple[np.ndarray, n
     text = np.frombuffer(b"\xff".join([*texts, b""]), np.uint8) + np.uint8(1)  # 0xFF is in no UTF-8 text; it becomes 0
     ends = np.flatnonzero(text == 0)
     order = suffix_order(text)
-    owner = np.searchsorted(ends, order)
+    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1))[order]
     whole = ends[owner] - order >= SPAN
     order, owner = order[whole], owner[whole]
     if not len(order):
