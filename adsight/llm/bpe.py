@@ -20,6 +20,7 @@ import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from struct import pack
+from sys import getsizeof
 from typing import NamedTuple
 
 import numpy as np
@@ -35,8 +36,12 @@ from adsight.llm.frames import documents, numbered, stored
 LEAF = 4096
 #: Longest text that one task encodes alone.
 PIECE = 1 << 16
-#: Runs whose ids a worker remembers.  The first ones it meets are kept, which frequent ones are among.
-REMEMBERED = 600_000
+#: Bytes of runs and ids that a worker remembers.  The first runs it meets are kept, which frequent ones are among.
+REMEMBERED = 48 << 20
+#: Runs that the tokenizer encodes in one call; what it returns takes far more memory than the ids.
+CALL = 4096
+#: Characters of text whose runs are looked up together.
+LOOKED_UP = 1 << 19
 VOCABULARY = "word_bpe_49k.json"
 #: Python takes these for white space, the tokenizer does not.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
@@ -138,22 +143,32 @@ class Runs:
     def __init__(self, path: str) -> None:
         self.path = path
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _learn(self, run: str, ids: bytes) -> None:
+        self.known[run] = ids
+        self.size += self._weight(run, ids)
+
+    @staticmethod
+    def _weight(run: str, ids: bytes) -> int:
+        return getsizeof(run) + getsizeof(ids) + 100  # and the entry itself
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """32-bit ids of each text."""
         runs = [runs_in(x) for x in texts]
         new = list(set().union(*runs).difference(self.known))
         short = [x for x in new if len(x) <= LEAF]
-        found = tokenizer(self.path).encode_batch_fast(short, add_special_tokens=False)
-        for run, one in zip(short, found, strict=True):
-            ids = one.ids
-            self.known[run] = pack(f"={len(ids)}i", *ids)
+        for i in range(0, len(short), CALL):
+            part = short[i:i + CALL]
+            for run, one in zip(part, tokenizer(self.path).encode_batch_fast(part, add_special_tokens=False), strict=True):
+                ids = one.ids
+                self._learn(run, pack(f"={len(ids)}i", *ids))
         for run in new:
             if len(run) > LEAF:
-                self.known[run] = encode_tree(run, self.path).ids.tobytes()
+                self._learn(run, encode_tree(run, self.path).ids.tobytes())
         out = [b"".join(map(self.known.__getitem__, own)) for own in runs]
-        while len(self.known) > REMEMBERED:
-            self.known.popitem()
+        while self.size > REMEMBERED:
+            self.size -= self._weight(*self.known.popitem())
         return out
 
 
@@ -175,7 +190,7 @@ def _id_lists(ids: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
-def _groups(texts: pa.Array, size: int = 4 << 20) -> Iterator[tuple[int, int]]:
+def _groups(texts: pa.Array, size: int = LOOKED_UP) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``size`` characters."""
     begin, total = 0, 0
     for i, n in enumerate(pc.utf8_length(texts).to_pylist()):
@@ -199,6 +214,19 @@ def _encode(path: str):
     return run
 
 
+def _cut(piece: int):
+    """Arrow function: ``(row, text)`` to one row per ``piece`` characters, cut in one pass."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                text = batch.column("text")[i].as_py()
+                for at in range(0, len(text), piece):
+                    yield pa.record_batch([batch.column("row").slice(i, 1), pa.array([at], pa.int32()), pa.array([text[at:at + piece]])],
+                                          names=["row", "at", "text"])
+
+    return run
+
+
 def _encode_pieces(path: str):
     """Arrow function: tokens and their places for pieces of long texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,9 +275,7 @@ def encode_texts(docs: DataFrame, path: str, text: str = "text", piece: int = PI
     short = (rows.filter(F.coalesce(F.length("text"), F.lit(0)) <= piece).withColumn("row", F.lit(0).cast("long"))
              .select("row", "doc", "text").mapInArrow(_encode(path), f"row bigint, doc {kind}, ids array<int>"))
     long = stored(numbered(rows.filter(F.length("text") > piece)), "long-texts")
-    begins = F.sequence(F.lit(0), F.length("text") - 1, F.lit(piece))
-    pieces = long.select("row", F.explode(begins).alias("at"), "text").select(
-        "row", "at", F.substring("text", F.col("at") + 1, F.lit(piece)).alias("text"))
+    pieces = long.select("row", "text").mapInArrow(_cut(piece), "row bigint, at int, text string")
     encoded = pieces.repartition("row", "at").mapInArrow(
         _encode_pieces(path), "row bigint, at int, text string, ids binary, starts binary, ends binary")
     together = encoded.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("at", "text", "ids", "starts", "ends"))).alias("pieces"))
