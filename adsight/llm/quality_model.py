@@ -5,6 +5,10 @@ Expectation-maximisation estimates from their agreements how reliable each one i
 and how likely each pattern of votes means a good document.  A linear model over
 hashed words and word shapes learns these probabilities, and scores every document
 by its text, also where most heuristics have no opinion.
+
+All heuristics look at form, which toxic texts share with good ones.  One more
+labeller therefore looks at wording: words that labelled toxic documents use and
+others do not.  Its objection counts on its own.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from adsight.llm.frames import documents, stored
 from adsight.llm.word_hashes import grams, mixed, slices, words_of
@@ -27,6 +31,10 @@ GOOD, BAD, SILENT = 2, 1, 0
 TRAINING_ROWS = 20_000
 FEATURES = 1 << 16
 ROUNDS = 50
+#: Labelled documents, picked by a hash, from which toxic words are learnt at most (on average).
+LABELLED_ROWS = 20_000
+#: Toxic documents that must use a word, and their share of all labelled ones that do.
+TOXIC_SUPPORT, TOXIC_SHARE = 5, 0.9
 #: Words in a passage when looking for repeats.
 PASSAGE = 8
 
@@ -185,13 +193,40 @@ def fit(docs: DataFrame, text: str = "text", training_rows: int = TRAINING_ROWS)
     return model.coefficients.toArray(), model.intercept
 
 
-def score(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``quality`` (probability of a good document) and ``kept`` (0.5 or more).
-
-    Texts without words score 0.  When nothing can be learnt, all others score 1.
-    Columns of these names are replaced.
+def _uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(text, toxic)`` to ``(word, toxic, n)``: texts of either kind that use a word."""
+    for batch in batches:
+        toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
+        for a, b in slices(batch.column("text")):
+            words = words_of(batch.column("text").slice(a, b - a))
+            owners = _owners(words.first)
+            _, once = np.unique(_within(words.hashes, owners), return_index=True)
+            for kind in (True, False):
+                used, n = np.unique(words.hashes[once[toxic[a:b][owners[once]] == kind]], return_counts=True)
+                yield pa.record_batch([pa.array(used.view(np.int64)), pa.array(np.full(len(used), kind)), pa.array(n, pa.int64())], names=["word", "toxic", "n"])
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", labelled_rows: int = LABELLED_ROWS) -> np.ndarray:
+    """Hashes of the words that mark a text as toxic, learnt from ``labels (key, toxic)``; null labels and keys are left out."""
+    known = labels.select(key, F.col("toxic").cast("boolean").alias("toxic")).dropna()
+    share = min(1.0, labelled_rows / max(1, known.count())) * (1 << 20)
+    picked = known.filter(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < share)
+    examples = docs.select(key, F.coalesce(text, F.lit("")).alias("text")).join(F.broadcast(picked), key).select("text", "toxic")
+    n = lambda toxic: F.sum(F.when(F.col("toxic") == toxic, F.col("n")).otherwise(0))
+    words = examples.mapInArrow(_uses, "word bigint, toxic boolean, n bigint").groupBy("word").agg(n(True).alias("bad"), n(False).alias("fine"))
+    telling = words.filter((F.col("bad") >= TOXIC_SUPPORT) & (F.col("bad") >= TOXIC_SHARE * (F.col("bad") + F.col("fine")))).select("word")
+    return np.sort(telling.toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def score(docs: DataFrame, text: str = "text", toxic: np.ndarray | None = None) -> DataFrame:
+    """Add ``quality`` (probability of a good document), ``toxic`` and ``kept`` (a quality of 0.5 or more, and not toxic).
+
+    ``toxic`` holds the hashes of toxic words; without them no text is toxic.  Texts
+    without words score 0.  When nothing can be learnt, all others score 1.  Columns of
+    these names are replaced.  A text of any length is scored as a whole.
     """
-    docs, model = docs.drop("quality", "kept"), fit(docs, text)
+    docs, model = docs.drop("quality", "toxic", "kept"), fit(docs, text)
+    marked = np.zeros(0, np.uint64) if toxic is None else toxic
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,12 +236,16 @@ def score(docs: DataFrame, text: str = "text") -> DataFrame:
                 weights, intercept = model or (np.zeros(FEATURES), np.inf)
                 sums = np.bincount(owner, weights[feature] * value, minlength=b - a) + intercept
                 quality = np.where(np.bincount(owner, minlength=b - a) > 0, 1 / (1 + np.exp(-sums)), 0.0)
-                yield pa.record_batch([*[c.slice(a, b - a) for c in batch.columns], pa.array(quality)], names=[*batch.schema.names, "quality"])
+                words = words_of(texts.slice(a, b - a))
+                insults = np.bincount(_owners(words.first)[np.isin(words.hashes, marked)], minlength=b - a) > 0
+                yield pa.record_batch([*[c.slice(a, b - a) for c in batch.columns], pa.array(quality), pa.array(insults)],
+                                      names=[*batch.schema.names, "quality", "toxic"])
 
-    schema = StructType([*docs.schema.fields, StructField("quality", DoubleType())])
-    return docs.mapInArrow(scored, schema).withColumn("kept", F.col("quality") >= 0.5)
+    schema = StructType([*docs.schema.fields, StructField("quality", DoubleType()), StructField("toxic", BooleanType())])
+    return docs.mapInArrow(scored, schema).withColumn("kept", (F.col("quality") >= 0.5) & ~F.col("toxic"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document."""
-    return score(documents(spark, folder).select("doc_id", "text")).drop("text")
+    """Quality score of every document, and whether its wording is toxic."""
+    docs = documents(spark, folder).select("doc_id", "text")
+    return score(docs, toxic=toxic_words(docs, documents(spark, folder, "labels"))).drop("text")

@@ -1,8 +1,11 @@
+import os
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from adsight.llm import quality_model as model
+from support import data_root
 
 
 def test_reliable_labellers_outweigh_a_noisy_one():
@@ -17,10 +20,23 @@ def test_reliable_labellers_outweigh_a_noisy_one():
 
 
 def test_scores_agree_with_held_out_labels(spark, sf01):
-    found = model.document_quality(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet").withColumnRenamed("quality", "label"), "doc_id")
-    kept = {r.label: r.kept for r in found.groupBy("label").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    found = model.document_quality(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet").selectExpr("doc_id", "quality as label"), "doc_id")
+    assert found.filter("toxic and kept").isEmpty()
+    fine = found.drop("toxic").join(spark.read.parquet(f"{sf01}/labels.parquet").filter("toxic = 0").select("doc_id"), "doc_id")
+    kept = {r.label: r.kept for r in fine.groupBy("label").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert kept[1] > 0.97
-    assert kept[0] < 0.5
+    assert kept[0] < 0.05
+
+
+def test_toxic_wording_is_found_in_documents_whose_labels_were_not_seen(spark):
+    folder = os.path.join(data_root(), "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    seen = F.xxhash64("doc_id") % 2 == 0
+    found = model.score(docs.select("doc_id", "text"), toxic=model.toxic_words(docs, labels.filter(seen)))
+    held_out = found.select("doc_id", "kept").join(labels.filter(~seen), "doc_id")
+    rate = lambda rows: rows.agg(F.avg(F.col("kept").cast("int"))).first()[0]
+    assert rate(held_out.filter("toxic = 1")) < 0.15
+    assert rate(held_out.filter("toxic = 0 and quality = 1")) > 0.97
 
 
 def test_odd_and_empty_tables(spark):
@@ -47,5 +63,5 @@ def test_counts_agree_with_plain_python():
 def test_columns_of_the_same_names_are_replaced_and_others_kept(spark):
     docs = spark.createDataFrame([(1, "fine text", "x", 7), (1, "fine text", "x", 7)], "features int, text string, quality string, votes int")
     found = model.score(docs)
-    assert found.columns == ["features", "text", "votes", "quality", "kept"]
-    assert [tuple(r) for r in found.collect()] == [(1, "fine text", 7, 1.0, True)] * 2
+    assert found.columns == ["features", "text", "votes", "quality", "toxic", "kept"]
+    assert [tuple(r) for r in found.collect()] == [(1, "fine text", 7, 1.0, False, True)] * 2
