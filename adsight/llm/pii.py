@@ -4,8 +4,9 @@ E-mail addresses, IP addresses, card and phone numbers have a recognisable form.
 They also appear in recognisable places ("my number is ..."), where other
 identifiers stand that no form gives away.  So the known entities are seeds: the
 words around them are patterns, patterns lead to further identifier-like strings,
-and both are scored in turn over the whole corpus.  What trusted patterns single
-out is reported as kind ``id``, beside the seeds.
+and both are scored in turn over the whole corpus.  Ordinary words in the same place
+speak against a pattern; unknown identifier-like strings, which it is to discover, do
+not.  What trusted patterns single out is reported as kind ``id``, beside the seeds.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsight.llm.frames import documents, numbered, stored
+from adsight.llm.word_hashes import grams, slices, words_of
 
 KINDS = ("email", "ip", "card", "phone", "id")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -30,9 +33,18 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Identifier-like strings: no white space, at least four digits.
 TOKEN = re.compile(r"[^\s\"'<>(),;:=|*#$&]{5,64}")
 ROUNDS = 3
-#: Distinct trusted strings that a pattern must surround, and their share of all strings it surrounds.
+#: Distinct trusted strings that a pattern must surround, and their share of these and of ordinary words there.
 MIN_SUPPORT = 5
 MIN_SHARE = 0.8
+#: Least share of trusted ones among all identifier-like strings that a pattern surrounds.
+MIN_KNOWN = 0.2
+#: Slots of the table that tells whether a pattern is worth counting; several patterns share one in a large corpus.
+SLOTS = 1 << 22
+#: Bytes of words that white space parts; A-Z count as a-z.
+SPACED = np.arange(256, dtype=np.uint8)
+SPACED[0x41:0x5B] = range(0x61, 0x7B)
+SPACED[0] = 1
+SPACED[[*range(0x09, 0x0E), *range(0x1C, 0x21)]] = 0
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -88,9 +100,45 @@ def mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
 
 
 SPAN = "array<struct<start:int,rank:int,stop:int>>"
-MENTION = "array<struct<start:int,stop:int,seed:boolean,value:string,patterns:array<string>>>"
+MENTION = "array<struct<start:int,stop:int,seed:boolean,value:string,patterns:array<bigint>>>"
 _SPAN = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("stop", pa.int32())]))
-_MENTION = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("seed", pa.bool_()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))]))
+_MENTION = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("seed", pa.bool_()), ("value", pa.string()), ("patterns", pa.list_(pa.int64()))]))
+
+
+def _hashed(named: list[list[dict]]) -> None:
+    """Replace the patterns of all mentions, three words each, by their hashes."""
+    found = [m for own in named for m in own]
+    words = words_of(pa.array([p for m in found for p in m["patterns"]], pa.string()), SPACED)
+    hashes = iter(grams(words.hashes, 3)[::3].view(np.int64).tolist())
+    for m in found:
+        m["patterns"] = [next(hashes) for _ in m["patterns"]]
+
+
+def _ordinary(wanted: np.ndarray):
+    """Arrow function: ``(pattern, word)`` for words without digits or @ in the place of an identifier."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gap = words_of(pa.array(["_"]), SPACED).hashes[0]
+        for batch in batches:
+            texts = batch.column("text").fill_null("")
+            for a, b in slices(texts):
+                words = words_of(texts.slice(a, b - a), SPACED)
+                marks = np.zeros(len(words.folded) + 1, np.int32)
+                np.cumsum(((words.folded >= 0x30) & (words.folded < 0x3A)) | (words.folded == 0x40), out=marks[1:])
+                plain = marks[words.ends] == marks[words.starts]
+                at = np.arange(len(plain))
+                begin, stop = np.repeat(words.first[:-1], np.diff(words.first)), words.ends_of_text()
+                keys, slots = [], []
+                for fits, around in ((at - 2 >= begin, (-2, -1, None)), ((at > begin) & (at + 1 < stop), (-1, None, 1))):
+                    own = np.flatnonzero(plain & fits)
+                    three = np.stack([np.full(len(own), gap) if k is None else words.hashes[own + k] for k in around], 1)
+                    pattern = grams(three.ravel(), 3)[::3]
+                    known = wanted[(pattern & np.uint64(SLOTS - 1)).astype(np.int64)]
+                    keys.append(pattern[known])
+                    slots.append(words.hashes[own[known]])
+                found = np.unique(np.stack([np.concatenate(keys), np.concatenate(slots)]).view(np.int64), axis=1)
+                yield pa.record_batch([pa.array(found[0]), pa.array(found[1])], names=["pattern", "word"])
+
+    return run
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,22 +152,29 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = seeds(text)
             known[i] = [{"start": a, "rank": k, "stop": b} for a, k, b in own]
             named[i] = mentions(text, own)
+        _hashed(named)
         yield pa.record_batch([batch.column("row"), batch.column("doc"), pa.array(known, _SPAN), pa.array(named, _MENTION)],
                               names=["row", "doc", "known", "mentions"])
 
 
-def trusted_patterns(found: DataFrame) -> DataFrame:
-    """Patterns ``(pattern)`` that mostly surround trusted strings, after ``ROUNDS`` rounds.
+def trusted_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns ``(pattern)`` that surround trusted strings and few ordinary words, after ``ROUNDS`` rounds.
 
-    ``found`` has ``(value, seed, patterns)``, one row per mention.  Seeds are
-    trusted from the start; a string becomes trusted through a trusted pattern.
+    ``found`` has ``(value, seed, patterns)``, one row per mention in ``texts (text)``.
+    Seeds are trusted from the start; a string becomes trusted through a trusted pattern.
     """
     links = stored(found.select("value", "seed", F.explode("patterns").alias("pattern"))
                    .groupBy("pattern", "value").agg(F.max("seed").alias("trusted")), "pattern-links")
+    frequent = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("values")).filter(F.col("values") >= MIN_SUPPORT)
+    wanted = np.zeros(SLOTS, bool)
+    wanted[frequent.select(F.col("pattern").bitwiseAND(SLOTS - 1).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    ordinary = texts.select("text").mapInArrow(_ordinary(wanted), "pattern bigint, word bigint").distinct()
+    ordinary = stored(ordinary.groupBy("pattern").agg(F.count(F.lit(1)).alias("ordinary")), "ordinary-words")
     for nth in range(ROUNDS):
-        share = F.avg(F.col("trusted").cast("int"))
-        good = links.groupBy("pattern").agg(F.sum(F.col("trusted").cast("int")).alias("support"), share.alias("share"))
-        good = stored(good.filter((F.col("support") >= MIN_SUPPORT) & (F.col("share") >= MIN_SHARE)).select("pattern"), "trusted-patterns")
+        good = links.groupBy("pattern").agg(F.sum(F.col("trusted").cast("int")).alias("support"), F.count(F.lit(1)).alias("values"))
+        good = good.filter((F.col("support") >= MIN_SUPPORT) & (F.col("support") >= MIN_KNOWN * F.col("values")))
+        good = good.join(ordinary.hint("merge"), "pattern", "left").fillna(0, ["ordinary"])
+        good = stored(good.filter(F.col("support") >= MIN_SHARE * (F.col("support") + F.col("ordinary"))).select("pattern"), "trusted-patterns")
         if nth + 1 < ROUNDS:
             reached = stored(links.join(good, "pattern", "left_semi").select("value").distinct(), "trusted-values")
             links = links.join(reached.withColumn("reached", F.lit(True)), "value", "left").select(
@@ -131,13 +186,14 @@ def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(doc, spans)``: each row of ``docs`` (without its text) and its personal data by position.
 
     A span has ``start``, ``rank`` (of its kind in ``KINDS``) and ``stop``, in code
-    points with ``stop`` exclusive.  Null and empty texts have none.
+    points with ``stop`` exclusive.  Null and empty texts have none.  Equal rows stay
+    rows of their own.
     """
     rows = numbered(docs.select(F.struct(*[c for c in docs.columns if c != text]).alias("doc"), F.col(text).alias("text")))
     kind = rows.schema["doc"].dataType.simpleString()
     found = stored(rows.select("row", "doc", "text").mapInArrow(_scan, f"row bigint, doc {kind}, known {SPAN}, mentions {MENTION}"), "mentions")
     each = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    patterns = trusted_patterns(each)
+    patterns = trusted_patterns(each, rows)
     new = (each.filter(~F.col("seed")).select("row", "start", "stop", F.explode("patterns").alias("pattern"))
            .join(patterns, "pattern", "left_semi").drop("pattern").distinct().groupBy("row").agg(
                F.collect_list(F.struct("start", F.lit(KINDS.index("id")).alias("rank"), "stop")).alias("more")))

@@ -49,3 +49,16 @@ def test_contexts_of_known_entities_reveal_unknown_identifiers(spark):
     assert all(found[100 + i] == [(20, "id", 30)] for i in range(4))
     assert found[200] == found[201] == found[202] == []
     assert pii.personal_data(docs.limit(0)).isEmpty()
+
+
+def test_as_many_unknown_identifiers_as_seeds_are_found_but_not_after_common_words(spark):
+    # All numbers are made up for this test.
+    rows = [f"Hello, my contact is user{i}@mail.example for now" for i in range(20)]
+    rows += [f"Hello, my contact is QX-{i + 10}345-B for now" for i in range(20)]
+    words = "red green blue tall short warm cold quick slow loud".split()
+    rows += [f"We saw the letter from user{i}@mail.example today" for i in range(8)] + [f"We saw the letter from {w}ville today" for w in words]
+    rows += [f"We saw the letter from {i + 10}345-KL today" for i in range(8)]
+    docs = spark.createDataFrame([(t,) for t in rows], "text string").selectExpr("text", "text as copy")
+    found = {r.doc.copy: [r.doc.copy[s.start:s.stop] for s in r.spans if pii.KINDS[s.rank] == "id"] for r in pii.personal_data(docs).collect()}
+    assert len(found) == len(rows)
+    assert {t for t in rows if found[t]} == {t for t in rows if "QX-" in t}
