@@ -142,6 +142,21 @@ def test_hourly_traffic_is_corrected_by_late_rows_of_either_feed(spark, request,
     check_against_sql(traffic.current_traffic(spark, sink).drop("updated_by"), tables, AD_TRAFFIC_MONITOR_SQL)
 
 
+def test_traffic_between_batches_is_kept_per_display(spark):
+    base = tempfile.mkdtemp(prefix="adsight-stream-")
+    sink, checkpoint = agg.stream_folders(base)
+    feeds = {name: os.path.join(base, name) for name in ("displays", "impressions")}
+    spark.sql("select id as display_id, 'u' as uuid, 1L as document_id, timestamp '2026-06-14 10:00:00' as ts, '1' as platform, 'US' as geo_location "
+              "from range(3)").coalesce(1).write.parquet(feeds["displays"])
+    run = lambda: traffic.run_traffic_stream(spark, feeds["displays"], feeds["impressions"], sink, checkpoint)
+    for nth in range(2):
+        spark.sql("select id % 2 as display_id, id as ad_id, 1 as clicked from range(1000)").coalesce(1).write.mode("append").parquet(feeds["impressions"])
+        assert run() == nth
+    assert [tuple(r)[2:6] for r in traffic.current_traffic(spark, sink).collect()] == [(3, 2000, 2000, 1.0)]
+    assert spark.read.parquet(os.path.join(checkpoint, "displays")).count() == 3 + 2 + 2
+    assert not os.path.exists(os.path.join(checkpoint, "state"))
+
+
 def test_a_replayed_traffic_batch_counts_once(spark):
     sink = os.path.join(tempfile.mkdtemp(prefix="adsight-stream-"), "sink")
     displays = spark.sql("select id as display_id, timestamp '2026-06-14 10:59:59.999999' + make_interval(0,0,0,0,0,0,id) as ts, '1' as platform from range(2)")
