@@ -22,8 +22,8 @@ apart, so that a group of any size costs a few comparisons per text:
    are looked at again, by their rarest shingles: of two texts with ``SIMILARITY`` of
    their shingles in common, one of the rarest ninth of the shorter one's is among the
    rarest fifth of the longer one's.  A template's shingles are not rare, so these
-   buckets are small and are compared in full; pivots serve only those of more than
-   ``CROWD`` texts.
+   buckets are small and are compared in full.  In those of more than ``CROWD`` texts
+   pivots come first, and what they leave apart is compared in full as well.
 """
 
 from __future__ import annotations
@@ -47,7 +47,7 @@ BANDS = 24
 SCHEMES = ((1, 48, 2), (32, 1 << 62, 3))
 #: Texts of a bucket that others in it are aligned with.
 PIVOTS = 5
-#: Texts that may share a rare shingle and still be compared each with each.
+#: Texts that may share a rare shingle and be compared each with each before pivots have joined groups.
 CROWD = 64
 #: Counters for how often shingles occur; several shingles share one in a large corpus.
 COUNTERS = 1 << 20
@@ -287,8 +287,7 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 def _still_apart(members: DataFrame, group: DataFrame) -> DataFrame:
     """``(bucket, node, n, root)`` for the buckets whose texts lie in several groups."""
-    rooted = stored(members.select("bucket", "node", "n").join(group.hint("merge"), "node", "left").select(
-        "bucket", "node", "n", F.coalesce("root", "node").alias("root")), "rooted-members")
+    rooted = stored(members.drop("root", "size").join(group.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-members")
     apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("bucket")
     return rooted.join(apart.hint("merge"), "bucket")
 
@@ -305,8 +304,16 @@ def _links(pairs: DataFrame, sketched: DataFrame, similar) -> DataFrame:
     return stored(found.mapInArrow(similar, "a bigint, b bigint"), "links")
 
 
+def _each_with_each(members: DataFrame) -> DataFrame:
+    """All pairs ``(a, b)`` of a bucket of ``(node, n, root, bucket, short)``, where lengths fit and roots differ."""
+    x, y = members.filter("short").alias("x"), members.alias("y")
+    fits = (F.col("x.n") <= F.col("y.n")) & (F.col("x.n") >= SIMILARITY * F.col("y.n")) & (F.col("x.root") != F.col("y.root"))
+    return x.join(y.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & fits).select(
+        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+
+
 def _by_rare_shingles(texts: DataFrame, shingles) -> DataFrame:
-    """Pairs ``(a, b)`` among ``(node, n, root, content)`` that share a rare shingle but no root."""
+    """``(node, n, root, bucket, short, size)``: the texts ``(node, n, root, content)`` under each rare shingle that several roots share."""
     counts = texts.select("content").mapInArrow(_counted(shingles), "counter int, count bigint").groupBy("counter").agg(
         F.sum("count").alias("count")).filter("count > 1").toArrow()
     levels = np.zeros(COUNTERS, np.uint8)
@@ -314,13 +321,7 @@ def _by_rare_shingles(texts: DataFrame, shingles) -> DataFrame:
     keys = stored(texts.mapInArrow(_rarest(levels, shingles), "node bigint, n int, root bigint, bucket bigint, short boolean"), "rare-shingles")
     sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
     sizes = sizes.filter("low < high").select("bucket", "size")
-    members = stored(keys.join(sizes.hint("merge"), "bucket"), "rare-members")
-    few = members.filter(F.col("size") <= CROWD)
-    x, y = few.filter("short").alias("x"), few.alias("y")
-    fits = (F.col("x.n") <= F.col("y.n")) & (F.col("x.n") >= SIMILARITY * F.col("y.n")) & (F.col("x.root") != F.col("y.root"))
-    pairs = x.join(y.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & fits).select(
-        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b"))
-    return pairs.unionAll(_with_pivots(members.filter(F.col("size") > CROWD))).distinct()
+    return stored(keys.join(sizes.hint("merge"), "bucket"), "rare-members")
 
 
 def _joined(group: DataFrame, links: DataFrame) -> DataFrame:
@@ -351,8 +352,12 @@ def linked_groups(sketched: DataFrame, similar, shingles) -> DataFrame:
     again = stored(_still_apart(members.filter(F.col("size") > PIVOTS), group).select("node", "root").distinct(), "texts-apart")
     if not again.isEmpty():
         left = sketched.select(F.col("row").alias("node"), "n", "content").join(again.hint("merge"), "node")
-        more = _by_rare_shingles(stored(left.select("node", "n", "root", "content"), "texts-to-split"), shingles)
+        rare = _by_rare_shingles(stored(left.select("node", "n", "root", "content"), "texts-to-split"), shingles)
+        crowded = rare.filter(F.col("size") > CROWD)
+        more = _each_with_each(rare.filter(F.col("size") <= CROWD)).unionAll(_with_pivots(crowded)).distinct()
         group = _joined(group, _links(more, sketched, similar))
+        if not crowded.isEmpty():
+            group = _joined(group, _links(_each_with_each(_still_apart(crowded, group)), sketched, similar))
 
     return copies.join(group, "node", "left").select("same", F.coalesce("root", "node").alias("class"))
 
