@@ -4,7 +4,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from adsight.llm import components, near_dedup
+from adsight.llm import components, near_dedup, paragraph_dedup
 
 
 def groups(found):
@@ -126,3 +126,22 @@ def test_components_match_a_search_by_hand(spark):
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], "doc_id int, text string")).isEmpty()
+
+
+def test_similar_texts_are_found_where_even_rare_shingles_are_crowded(spark):
+    random.seed(5)
+    texts = []
+    for _ in range(150):
+        base = random.sample(range(20), 10)
+        texts += [set(base), {*base[1:], random.choice([x for x in range(20) if x not in base])}]
+    texts = [set(x) for x in {tuple(sorted(t)) for t in texts}]
+    root = list(range(len(texts)))
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if len(a & texts[j]) >= 0.8 * len(a | texts[j]):
+                old, new = root[i], root[j]
+                root = [new if x == old else x for x in root]
+    rows = [(i, i, 10, [1], bytearray(np.array(sorted(t), np.uint32).tobytes())) for i, t in enumerate(texts)]
+    sketched = spark.createDataFrame(rows, "row long, same long, n int, bands array<long>, content binary")
+    found = {r["same"]: r["class"] for r in near_dedup.linked_groups(sketched, paragraph_dedup._similar, lambda x: x).collect()}
+    assert len({(root[i], found.get(i, i)) for i in range(len(texts))}) == len(set(root)) == len({found.get(i, i) for i in range(len(texts))})
