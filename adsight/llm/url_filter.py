@@ -1,17 +1,15 @@
 """Decide on pages by their address: curated rules first, then mined ones.
 
 Curated rules name a host and a path prefix.  For addresses that none of them
-fits, frequent-pattern mining over the bad ones of labelled pages finds combinations
-of address tokens (host labels, path words, query keys), which are then counted over
-all labelled pages.  Those that mostly lead to bad pages become rules.  Rules below
-the support and confidence limits are pruned, as are those that a shorter rule
-already covers.  An inverted index, keyed by the rarest token of
+fits, frequent-pattern mining over labelled pages finds the combinations of address
+tokens (host labels, path words, query keys) that mostly lead to bad pages.  They
+become rules.  Those below the support and confidence limits are pruned, as are those
+that a shorter rule already covers.  An inverted index, keyed by the rarest token of
 each rule, matches them: an address meets only rules whose key it holds.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +20,6 @@ CURATED = (("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exampl
            ("net", "/es/", "block"), ("net", "/fr/", "block"))
 #: Bad pages that must hold a token combination, however many pages there are: bad hosts are mostly small.
 MIN_PAGES = 20
-#: Tokens of a page that are combined, those with the largest share of bad pages.  Mining goes through all their subsets.
-COMBINED = 8
 #: Share of bad pages among those that hold the combination.
 MIN_CONFIDENCE = 0.8
 ADDRESS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -54,45 +50,46 @@ def tokens(url: Column, host: Column, path: Column) -> Column:
         tag("query", F.coalesce(query, F.array().cast("array<string>")))))
 
 
-def _indexed(sets: DataFrame, often: DataFrame) -> DataFrame:
-    """Add ``key``, the rarest token of each ``(id, tokens)``: only pages that hold it can match."""
-    rarest = sets.select("id", F.explode("tokens").alias("token")).join(often, "token").groupBy("id").agg(F.min(F.struct("pages", "token")).alias("rarest"))
-    return sets.join(rarest, "id").select("id", F.col("rarest.token").alias("key"), "tokens")
-
-
 def _held(tokens: str, found: str) -> Column:
     return F.size(F.array_except(tokens, found)) == 0
 
 
-def mine(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE, combined: int = COMBINED) -> DataFrame:
+def _longer(sets: str) -> Column:
+    """All sets with one token more that two sorted ``sets`` make, which differ in their last token only."""
+    start = lambda s: F.slice(s, F.lit(1), F.size(s) - 1)
+    return F.flatten(F.transform(sets, lambda s: F.transform(
+        F.filter(sets, lambda t: (start(s) == start(t)) & (F.element_at(s, -1) < F.element_at(t, -1))), lambda t: F.concat(s, F.slice(t, -1, 1)))))
+
+
+def mine(labelled: DataFrame, min_pages: int = MIN_PAGES, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules ``(key, tokens, confidence)`` from rows ``(tokens, bad)``.
 
-    Single tokens are rules where they suffice; the others are combined.  Null labels
-    and no labelled rows give no rules.
+    Single tokens are rules where they suffice; the others are combined, by one token
+    more in each round.  A set grows on only while it is frequent, no rule yet, and on
+    fewer pages than each of its parts: one on the same pages as a part says nothing
+    new.  Null labels and no labelled rows give no rules.
     """
-    rows = stored(numbered(labelled.filter("bad is not null").select("tokens", "bad"), "page"), "labelled-pages")
-    often = stored(rows.select("bad", F.explode("tokens").alias("token")).groupBy("token").agg(
-        F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad_pages")).filter(F.col("bad_pages") >= min_pages), "frequent-tokens")
+    rows = stored(numbered(labelled.filter("bad is not null").select(F.array_distinct("tokens").alias("tokens"), "bad"), "page"), "labelled-pages")
+    counts = [F.count(F.lit(1)).alias("pages"), F.count_if("bad").alias("bad_pages")]
     share = F.col("bad_pages") / F.col("pages")
-    single = often.filter(share >= min_confidence).select(F.col("token").alias("key"), F.array("token").alias("tokens"), share.alias("confidence"))
-
-    open_tokens = often.filter(share < min_confidence)
-    best = F.sort_array(F.collect_list(F.struct(share.alias("share"), "token")), asc=False)
-    bad = rows.filter("bad").select("page", F.explode("tokens").alias("token")).join(open_tokens, "token").groupBy("page").agg(best.alias("best"))
-    bad = stored(bad.select(F.slice("best.token", 1, combined).alias("items")), "telling-tokens")
-    n = bad.count()
-    if n < min_pages:
-        return stored(single, "mined-rules")
-    sets = FPGrowth(itemsCol="items", minSupport=min_pages / n).fit(bad).freqItemsets.filter(F.size("items") > 1)
-    sets = stored(_indexed(stored(numbered(sets.select(F.col("items").alias("tokens")), "id"), "token-sets"), often), "token-set-index")
-    pages = rows.select("bad", F.col("tokens").alias("found"), F.explode("tokens").alias("key"))
-    judged = pages.join(sets, "key").filter(_held("tokens", "found")).groupBy("id").agg(F.avg(F.col("bad").cast("int")).alias("confidence"))
-    index = stored(sets.join(judged.filter(F.col("confidence") >= min_confidence), "id"), "combined-rules")
-    # A rule is spare if one with fewer of its tokens exists: that one fires wherever this one would.
-    shorter = index.select("key", F.col("tokens").alias("fewer"))
-    spare = (index.select("id", "tokens", F.explode("tokens").alias("key")).join(shorter, "key")
-             .filter((F.size("fewer") < F.size("tokens")) & _held("fewer", "tokens")).select("id").distinct())
-    return stored(single.unionAll(index.join(spare, "id", "left_anti").select("key", "tokens", "confidence")), "mined-rules")
+    often = stored(rows.select("bad", F.explode("tokens").alias("token")).groupBy("token").agg(*counts).filter(F.col("bad_pages") >= min_pages), "frequent-tokens")
+    rules = often.filter(share >= min_confidence).select(F.col("token").alias("key"), F.array("token").alias("tokens"), share.alias("confidence"))
+
+    held = rows.select("page", "bad", F.explode(F.transform("tokens", lambda t: F.array(t))).alias("tokens"))
+    grown = often.select(F.array("token").alias("tokens"), "pages", "bad_pages").filter(share < min_confidence)
+    while not grown.isEmpty():
+        sets = held.join(grown.select("tokens"), "tokens").groupBy("page", "bad").agg(F.sort_array(F.collect_list("tokens")).alias("sets"))
+        held = stored(sets.select("page", "bad", F.explode(_longer("sets")).alias("tokens")), "longer-sets")
+        parts = held.groupBy("tokens").agg(*counts).filter(F.col("bad_pages") >= min_pages).select(
+            F.col("tokens").alias("whole"), F.struct("pages", "bad_pages").alias("n"), F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))).alias("tokens"))
+        found = parts.join(grown.select("tokens", "pages"), "tokens").filter("pages > n.pages").groupBy("whole", "n").agg(F.count(F.lit(1)).alias("parts"))
+        found = stored(found.filter(F.col("parts") == F.size("whole")).select(F.col("whole").alias("tokens"), "n.*"), "token-sets")
+        # Pages are looked up by the rarest token of a rule: only those that hold it can match.
+        good = found.filter(share >= min_confidence).select("tokens", share.alias("confidence"), F.explode("tokens").alias("token"))
+        rules = rules.unionAll(good.join(often, "token").groupBy("tokens", "confidence").agg(F.min(F.struct("pages", "token")).alias("rarest")).select(
+            "rarest.token", "tokens", "confidence"))
+        grown = found.filter(share < min_confidence)
+    return stored(rules, "mined-rules")
 
 
 def judge(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFrame:
