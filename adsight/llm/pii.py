@@ -114,10 +114,15 @@ def _hashed(named: list[list[dict]]) -> None:
         m["patterns"] = [next(hashes) for _ in m["patterns"]]
 
 
-def _ordinary(wanted: np.ndarray):
-    """Arrow function: ``(pattern, word)`` for words without digits or @ in the place of an identifier."""
+def _ordinary(enough: np.ndarray):
+    """Arrow function: ``(pattern, word)`` for words without digits or @ in the place of an identifier.
+
+    ``enough`` has a number for each slot: patterns there are settled once 2 to this
+    power different words are known, and further ones are not told; 0 where none is wanted.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gap = words_of(pa.array(["_"]), SPACED).hashes[0]
+        told = np.zeros((2, 0), np.int64)
         for batch in batches:
             texts = batch.column("text").fill_null("")
             for a, b in slices(texts):
@@ -132,11 +137,14 @@ def _ordinary(wanted: np.ndarray):
                     own = np.flatnonzero(plain & fits)
                     three = np.stack([np.full(len(own), gap) if k is None else words.hashes[own + k] for k in around], 1)
                     pattern = grams(three.ravel(), 3)[::3]
-                    known = wanted[(pattern & np.uint64(SLOTS - 1)).astype(np.int64)]
+                    known = enough[(pattern & np.uint64(SLOTS - 1)).astype(np.int64)] > 0
                     keys.append(pattern[known])
                     slots.append(words.hashes[own[known]])
-                found = np.unique(np.stack([np.concatenate(keys), np.concatenate(slots)]).view(np.int64), axis=1)
-                yield pa.record_batch([pa.array(found[0]), pa.array(found[1])], names=["pattern", "word"])
+                found = np.stack([np.concatenate(keys), np.concatenate(slots)]).view(np.int64)
+                told = np.unique(np.concatenate([told, found], axis=1), axis=1)
+                nth = np.arange(told.shape[1]) - np.searchsorted(told[0], told[0])
+                told = told[:, nth < 1 << enough[told[0] & SLOTS - 1].astype(np.int64)]
+        yield pa.record_batch([pa.array(told[0]), pa.array(told[1])], names=["pattern", "word"])
 
     return run
 
@@ -157,24 +165,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["row", "doc", "known", "mentions"])
 
 
-def trusted_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Patterns ``(pattern)`` that surround trusted strings and few ordinary words, after ``ROUNDS`` rounds.
-
-    ``found`` has ``(value, seed, patterns)``, one row per mention in ``texts (text)``.
-    Seeds are trusted from the start; a string becomes trusted through a trusted pattern.
-    """
-    links = stored(found.select("value", "seed", F.explode("patterns").alias("pattern"))
-                   .groupBy("pattern", "value").agg(F.max("seed").alias("trusted")), "pattern-links")
-    frequent = links.groupBy("pattern").agg(F.count(F.lit(1)).alias("values")).filter(F.col("values") >= MIN_SUPPORT)
-    wanted = np.zeros(SLOTS, bool)
-    wanted[frequent.select(F.col("pattern").bitwiseAND(SLOTS - 1).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    ordinary = texts.select("text").mapInArrow(_ordinary(wanted), "pattern bigint, word bigint").distinct()
-    ordinary = stored(ordinary.groupBy("pattern").agg(F.count(F.lit(1)).alias("ordinary")), "ordinary-words")
+def _trusted(links: DataFrame, ordinary: DataFrame | None) -> DataFrame:
+    """Patterns ``(pattern, values)`` trusted after ``ROUNDS`` rounds; without ``ordinary``, all that may be, whatever ordinary words say."""
     for nth in range(ROUNDS):
         good = links.groupBy("pattern").agg(F.sum(F.col("trusted").cast("int")).alias("support"), F.count(F.lit(1)).alias("values"))
         good = good.filter((F.col("support") >= MIN_SUPPORT) & (F.col("support") >= MIN_KNOWN * F.col("values")))
-        good = good.join(ordinary.hint("merge"), "pattern", "left").fillna(0, ["ordinary"])
-        good = stored(good.filter(F.col("support") >= MIN_SHARE * (F.col("support") + F.col("ordinary"))).select("pattern"), "trusted-patterns")
+        if ordinary is not None:
+            good = good.join(ordinary.hint("merge"), "pattern", "left").fillna(0, ["ordinary"])
+            good = good.filter(F.col("support") >= MIN_SHARE * (F.col("support") + F.col("ordinary")))
+        good = stored(good.select("pattern", "values"), "trusted-patterns")
         if nth + 1 < ROUNDS:
             reached = stored(links.join(good, "pattern", "left_semi").select("value").distinct(), "trusted-values")
             links = links.join(reached.withColumn("reached", F.lit(True)), "value", "left").select(
@@ -182,6 +181,24 @@ def trusted_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
     return good
 
 
+def trusted_patterns(found: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns ``(pattern, values)`` that surround trusted strings and few ordinary words, after ``ROUNDS`` rounds.
+
+    ``found`` has ``(value, seed, patterns)``, one row per mention in ``texts (text)``.
+    Seeds are trusted from the start; a string becomes trusted through a trusted pattern.
+    Ordinary words are looked up only for patterns that would be trusted without them:
+    trust only spreads, so no other pattern can come to need them.  Where they outnumber
+    what all strings around a pattern could make up for, their exact number does not matter.
+    """
+    links = stored(found.select("value", "seed", F.explode("patterns").alias("pattern"))
+                   .groupBy("pattern", "value").agg(F.max("seed").alias("trusted")), "pattern-links")
+    most = _trusted(links, None).groupBy(F.col("pattern").bitwiseAND(SLOTS - 1).alias("slot")).agg(F.max("values").alias("values")).toArrow()
+    enough = np.zeros(SLOTS, np.uint8)
+    enough[most["slot"].to_numpy()] = np.ceil(np.log2(most["values"].to_numpy() * (1 - MIN_SHARE) / MIN_SHARE + 2))
+    ordinary = texts.select("text").mapInArrow(_ordinary(enough), "pattern bigint, word bigint").distinct()
+    return _trusted(links, stored(ordinary.groupBy("pattern").agg(F.count(F.lit(1)).alias("ordinary")), "ordinary-words"))
+
+
 def personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(doc, spans)``: each row of ``docs`` (without its text) and its personal data by position.
 

@@ -1,6 +1,9 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from adsight.llm import pii
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -62,3 +65,10 @@ def test_as_many_unknown_identifiers_as_seeds_are_found_but_not_after_common_wor
     found = {r.doc.copy: [r.doc.copy[s.start:s.stop] for s in r.spans if pii.KINDS[s.rank] == "id"] for r in pii.personal_data(docs).collect()}
     assert len(found) == len(rows)
     assert {t for t in rows if found[t]} == {t for t in rows if "QX-" in t}
+
+
+def test_ordinary_words_are_told_only_until_a_pattern_is_settled():
+    texts = pa.array([f"the word{chr(97 + i)}{chr(97 + j)} of" for i in range(20) for j in range(20)])
+    enough = np.full(pii.SLOTS, 3, np.uint8)
+    found = pa.Table.from_batches(pii._ordinary(enough)(iter([pa.record_batch([texts], names=["text"])] * 3))).to_pandas()
+    assert found.groupby("pattern").size().max() == 8 and not found.duplicated().any()
