@@ -18,12 +18,10 @@ apart, so that a group of any size costs a few comparisons per text:
 2. Where a bucket still holds several groups, one text of each (another one from bucket
    to bucket) is aligned with up to ``PIVOTS`` of the others.
 3. Texts that share a template but little else do not link to a pivot, and similar pairs
-   among them may meet no common one.  So texts of crowded buckets that are still apart
-   are looked at again, by their rarest shingles: of two texts with ``SIMILARITY`` of
-   their shingles in common, one of the rarest ninth of the shorter one's is among the
-   rarest fifth of the longer one's.  A template's shingles are not rare, so these
-   buckets are small and are compared in full.  In those of more than ``CROWD`` texts
-   pivots come first, and what they leave apart is compared in full as well.
+   among them may meet no common one.  So all texts of a bucket that are still apart are
+   compared each with each, first by how often words of each of ``BINS`` kinds occur.
+   Two texts have no more words in common than these counts allow, so no similar pair is
+   lost, and few others are left to align.
 """
 
 from __future__ import annotations
@@ -47,10 +45,10 @@ BANDS = 24
 SCHEMES = ((1, 48, 2), (32, 1 << 62, 3))
 #: Texts of a bucket that others in it are aligned with.
 PIVOTS = 5
-#: Texts that may share a rare shingle and be compared each with each before pivots have joined groups.
-CROWD = 64
-#: Counters for how often shingles occur; several shingles share one in a large corpus.
-COUNTERS = 1 << 20
+#: Kinds of words, by hash, that are counted in texts to tell quickly that two differ.
+BINS = 256
+#: Texts of a bucket that one task compares with as many others at a time.
+BLOCK = 512
 #: Shingles expected below the threshold that spares sorting whole texts.
 _EXPECTED = 24
 
@@ -218,43 +216,33 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
 
-def _counted(shingles):
-    """Arrow function: ``(counter, count)`` over the shingles of all texts."""
+def _counted(parts):
+    """Arrow function: ``(node, content)`` to ``(node, counts)``, a byte for each of ``BINS`` kinds of parts, 255 for more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for own in batch.column("content").to_pylist():
-                counts[np.unique(shingles(np.frombuffer(own, np.uint32)) % COUNTERS)] += 1
-        used = np.flatnonzero(counts)
-        yield pa.record_batch([pa.array(used, pa.int32()), pa.array(counts[used])], names=["counter", "count"])
+            counts = [np.minimum(np.bincount(parts(np.frombuffer(own, np.uint32)) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
+                      for own in batch.column("content").to_pylist()]
+            yield pa.record_batch([batch.column("node"), pa.array(counts, pa.binary())], names=["node", "counts"])
 
     return run
 
 
-def _rarest(levels: np.ndarray, shingles):
-    """Arrow function: the rare shingles of each text that other texts may hold too.
-
-    ``levels`` has a number for each counter that rises with its count, 0 where only
-    one text has it.  ``short`` marks those that count when the text is the shorter one.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, keys, short = [], [], []
-            for i, own in enumerate(batch.column("content").to_pylist()):
-                values = np.unique(shingles(np.frombuffer(own, np.uint32)))
-                level = levels[values % COUNTERS]
-                n = len(values)
-                rare = np.lexsort((values, level))[:n - int(SIMILARITY * n) + 1]
-                nth = np.flatnonzero(level[rare] > 0)
-                rows.append(np.full(len(nth), i))
-                keys.append(values[rare[nth]].astype(np.int64))
-                short.append(nth <= n - int(2 * SIMILARITY / (1 + SIMILARITY) * n))
-            if rows:
-                at = pa.array(np.concatenate(rows))
-                yield pa.record_batch([*[batch.column(c).take(at) for c in ("node", "n", "root")], pa.array(np.concatenate(keys)),
-                                       pa.array(np.concatenate(short))], names=["node", "n", "root", "bucket", "short"])
-
-    return run
+def _alike(members: pa.Table) -> pa.Table:
+    """Pairs ``(a, b)`` between two blocks of a bucket, or within one, whose counts allow for ``SIMILARITY``."""
+    node, n, root, block, low, high = (members.column(c).to_numpy() for c in ("node", "n", "root", "block", "low", "high"))
+    counts = np.frombuffer(b"".join(members.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
+    others = np.flatnonzero(block == high)
+    theirs, found = counts[others], [np.zeros((2, 0), np.int64)]
+    for i in np.flatnonzero(block == low):
+        differ = (np.maximum(theirs, counts[i]) - np.minimum(theirs, counts[i])).sum(1, dtype=np.int64)
+        both = n[others].astype(np.int64) + n[i]
+        fits = (both - differ >= SIMILARITY * (both + differ) - 1e-6) & (root[others] != root[i])
+        if low[0] == high[0]:
+            fits &= node[others] < node[i]
+        partners = node[others[fits]]
+        found.append(np.stack([np.maximum(partners, node[i]), np.minimum(partners, node[i])]))
+    a, b = np.concatenate(found, 1)
+    return pa.table({"a": a, "b": b})
 
 
 def _pairs(members: DataFrame, pivots: DataFrame) -> DataFrame:
@@ -286,8 +274,8 @@ def _with_pivots(members: DataFrame) -> DataFrame:
 
 
 def _still_apart(members: DataFrame, group: DataFrame) -> DataFrame:
-    """``(bucket, node, n, root)`` for the buckets whose texts lie in several groups."""
-    rooted = stored(members.drop("root", "size").join(group.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-members")
+    """``(bucket, node, n, size, root)`` for the buckets whose texts lie in several groups."""
+    rooted = stored(members.join(group.hint("merge"), "node", "left").withColumn("root", F.coalesce("root", "node")), "rooted-members")
     apart = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high").select("bucket")
     return rooted.join(apart.hint("merge"), "bucket")
 
@@ -304,24 +292,19 @@ def _links(pairs: DataFrame, sketched: DataFrame, similar) -> DataFrame:
     return stored(found.mapInArrow(similar, "a bigint, b bigint"), "links")
 
 
-def _each_with_each(members: DataFrame) -> DataFrame:
-    """All pairs ``(a, b)`` of a bucket of ``(node, n, root, bucket, short)``, where lengths fit and roots differ."""
-    x, y = members.filter("short").alias("x"), members.alias("y")
-    fits = (F.col("x.n") <= F.col("y.n")) & (F.col("x.n") >= SIMILARITY * F.col("y.n")) & (F.col("x.root") != F.col("y.root"))
-    return x.join(y.hint("merge"), (F.col("x.bucket") == F.col("y.bucket")) & fits).select(
-        F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+def _each_with_each(members: DataFrame, sketched: DataFrame, parts) -> DataFrame:
+    """All pairs ``(a, b)`` of a bucket of ``(bucket, node, n, size, root)`` that may be similar and whose roots differ.
 
-
-def _by_rare_shingles(texts: DataFrame, shingles) -> DataFrame:
-    """``(node, n, root, bucket, short, size)``: the texts ``(node, n, root, content)`` under each rare shingle that several roots share."""
-    counts = texts.select("content").mapInArrow(_counted(shingles), "counter int, count bigint").groupBy("counter").agg(
-        F.sum("count").alias("count")).filter("count > 1").toArrow()
-    levels = np.zeros(COUNTERS, np.uint8)
-    levels[counts["counter"].to_numpy()] = 4 * np.log2(counts["count"].to_numpy())
-    keys = stored(texts.mapInArrow(_rarest(levels, shingles), "node bigint, n int, root bigint, bucket bigint, short boolean"), "rare-shingles")
-    sizes = keys.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-    sizes = sizes.filter("low < high").select("bucket", "size")
-    return stored(keys.join(sizes.hint("merge"), "bucket"), "rare-members")
+    A large bucket is cut into blocks, and each pair of blocks is compared on its own.
+    """
+    nodes = members.select("node").distinct()
+    counts = stored(sketched.select(F.col("row").alias("node"), "content").join(nodes.hint("merge"), "node").select("node", "content").mapInArrow(
+        _counted(parts), "node bigint, counts binary"), "word-counts")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    placed = dealt.join(counts.hint("merge"), "node").select(
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "root", "counts")
+    return placed.groupBy("bucket", "low", "high").applyInArrow(_alike, "a bigint, b bigint").distinct()
 
 
 def _joined(group: DataFrame, links: DataFrame) -> DataFrame:
@@ -331,12 +314,13 @@ def _joined(group: DataFrame, links: DataFrame) -> DataFrame:
     return stored(components(links.unionAll(group.select(F.col("node").alias("a"), F.col("root").alias("b")))), "linked-texts")
 
 
-def linked_groups(sketched: DataFrame, similar, shingles) -> DataFrame:
+def linked_groups(sketched: DataFrame, similar, parts) -> DataFrame:
     """``(same, class)``: the group of every distinct text of ``(row, same, n, bands, content)``.
 
-    ``same`` is equal for equal texts, ``n`` their length.  ``similar`` is an Arrow
-    function that keeps the similar ones of pairs ``(a, b, left, right)`` of contents,
-    and ``shingles`` takes a content to its shingles.
+    ``same`` is equal for equal texts.  ``similar`` is an Arrow function that keeps the
+    similar ones of pairs ``(a, b, left, right)`` of contents.  ``parts`` takes a content
+    to the hashes of its ``n`` parts, such as words; similar contents must have
+    ``SIMILARITY`` of the parts of both in common.
     """
     copies = sketched.filter("same is not null").groupBy("same").agg(F.min("row").alias("node"))
     copies = stored(copies, "equal-texts")
@@ -349,15 +333,9 @@ def linked_groups(sketched: DataFrame, similar, shingles) -> DataFrame:
     apart = stored(_still_apart(members.filter("size > 2"), group), "members-apart")
     if not apart.isEmpty():
         group = _joined(group, _links(_with_pivots(apart), sketched, similar))
-    again = stored(_still_apart(members.filter(F.col("size") > PIVOTS), group).select("node", "root").distinct(), "texts-apart")
-    if not again.isEmpty():
-        left = sketched.select(F.col("row").alias("node"), "n", "content").join(again.hint("merge"), "node")
-        rare = _by_rare_shingles(stored(left.select("node", "n", "root", "content"), "texts-to-split"), shingles)
-        crowded = rare.filter(F.col("size") > CROWD)
-        more = _each_with_each(rare.filter(F.col("size") <= CROWD)).unionAll(_with_pivots(crowded)).distinct()
-        group = _joined(group, _links(more, sketched, similar))
-        if not crowded.isEmpty():
-            group = _joined(group, _links(_each_with_each(_still_apart(crowded, group)), sketched, similar))
+        apart = stored(_still_apart(members.filter("size > 2"), group), "members-apart")
+        if not apart.isEmpty():
+            group = _joined(group, _links(_each_with_each(apart, sketched, parts), sketched, similar))
 
     return copies.join(group, "node", "left").select("same", F.coalesce("root", "node").alias("class"))
 
@@ -374,7 +352,7 @@ def near_duplicates(docs: DataFrame, text: str = "text", prefer: str = "doc_id")
     sketched = stored(rows.select("row", "doc", "text").mapInArrow(
         _sketches, f"row bigint, doc {rows.schema['doc'].dataType.simpleString()}, same bigint, n int, bands array<bigint>, content binary"),
         "sketches")
-    classes = stored(linked_groups(sketched, _aligned, shingles_of), "text-classes")
+    classes = stored(linked_groups(sketched, _aligned, lambda words: words), "text-classes")
     wordless = sketched.filter("same is null").select("row", "doc", F.col("row").alias("class"))
     labelled = stored(sketched.filter("same is not null").join(classes, "same").select("row", "doc", "class").unionAll(wordless), "near-duplicates")
     leading = F.struct(F.col("doc")[prefer].isNull().alias("none"), F.col("doc")[prefer].alias("prefer"), "row")

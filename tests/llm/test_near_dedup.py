@@ -145,3 +145,22 @@ def test_similar_texts_are_found_where_even_rare_shingles_are_crowded(spark):
     sketched = spark.createDataFrame(rows, "row long, same long, n int, bands array<long>, content binary")
     found = {r["same"]: r["class"] for r in near_dedup.linked_groups(sketched, paragraph_dedup._similar, lambda x: x).collect()}
     assert len({(root[i], found.get(i, i)) for i in range(len(texts))}) == len(set(root)) == len({found.get(i, i) for i in range(len(texts))})
+
+
+def test_pairs_with_changes_all_over_are_found_in_a_crowded_bucket(spark):
+    rng = np.random.default_rng(6)
+    texts = []
+    for _ in range(120):
+        text = rng.integers(0, 1 << 32, 100, np.uint32)
+        edited = text.copy()
+        edited[5::12] = rng.integers(0, 1 << 32, 8, np.uint32)  # 92 of 108 words in common, but few runs of five
+        texts += [text, edited]
+    rows = [(i, i, 100, [1], bytearray(t.tobytes())) for i, t in enumerate(texts)]
+    sketched = spark.createDataFrame(rows, "row long, same long, n int, bands array<long>, content binary")
+    found = {r["same"]: r["class"] for r in near_dedup.linked_groups(sketched, near_dedup._aligned, lambda words: words).collect()}
+    assert found == {i: i - i % 2 for i in range(240)}
+
+
+def test_blocks_of_a_bucket_meet_each_other(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 7)
+    test_pairs_with_changes_all_over_are_found_in_a_crowded_bucket(spark)
