@@ -46,7 +46,7 @@ SCHEMES = ((1, 48, 2), (32, 1 << 62, 3))
 #: Texts of a bucket that others in it are aligned with.
 PIVOTS = 5
 #: Kinds of words, by hash, that are counted in texts to tell quickly that two differ.
-BINS = 256
+BINS = 1024
 #: Texts of a bucket that one task compares with as many others at a time.
 BLOCK = 512
 #: Shingles expected below the threshold that spares sorting whole texts.
@@ -217,29 +217,34 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _counted(parts):
-    """Arrow function: ``(node, content)`` to ``(node, counts)``, a byte for each of ``BINS`` kinds of parts, 255 for more."""
+    """Arrow function: ``(node, buckets, content)`` to ``(node, buckets, counts)``, a byte for each of ``BINS`` kinds of parts, 255 for more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = [np.minimum(np.bincount(parts(np.frombuffer(own, np.uint32)) % BINS, minlength=BINS), 255).astype(np.uint8).tobytes()
                       for own in batch.column("content").to_pylist()]
-            yield pa.record_batch([batch.column("node"), pa.array(counts, pa.binary())], names=["node", "counts"])
+            yield pa.record_batch([batch.column("node"), batch.column("buckets"), pa.array(counts, pa.binary())], names=["node", "buckets", "counts"])
 
     return run
 
 
 def _alike(members: pa.Table) -> pa.Table:
-    """Pairs ``(a, b)`` between two blocks of a bucket, or within one, whose counts allow for ``SIMILARITY``."""
-    node, n, root, block, low, high = (members.column(c).to_numpy() for c in ("node", "n", "root", "block", "low", "high"))
+    """Pairs ``(a, b)`` between two blocks of a bucket, or within one, whose counts allow for ``SIMILARITY``.
+
+    Only the first of the ``buckets`` that two texts share names them.
+    """
+    node, n, root, block, low, high, bucket = (members.column(c).to_numpy() for c in ("node", "n", "root", "block", "low", "high", "bucket"))
     counts = np.frombuffer(b"".join(members.column("counts").to_pylist()), np.uint8).reshape(-1, BINS)
-    others = np.flatnonzero(block == high)
-    theirs, found = counts[others], [np.zeros((2, 0), np.int64)]
+    buckets = members.column("buckets").to_pylist()
+    others, found = np.flatnonzero(block == high), [np.zeros((2, 0), np.int64)]
     for i in np.flatnonzero(block == low):
-        differ = (np.maximum(theirs, counts[i]) - np.minimum(theirs, counts[i])).sum(1, dtype=np.int64)
-        both = n[others].astype(np.int64) + n[i]
-        fits = (both - differ >= SIMILARITY * (both + differ) - 1e-6) & (root[others] != root[i])
+        fits = (root[others] != root[i]) & (np.minimum(n[others], n[i]) >= SIMILARITY * np.maximum(n[others], n[i]) - 1e-6)
         if low[0] == high[0]:
             fits &= node[others] < node[i]
-        partners = node[others[fits]]
+        near = others[fits]
+        differ = (np.maximum(counts[near], counts[i]) - np.minimum(counts[near], counts[i])).sum(1, dtype=np.int64)
+        both = n[near].astype(np.int64) + n[i]
+        own = set(buckets[i])
+        partners = node[[j for j in near[both - differ >= SIMILARITY * (both + differ) - 1e-6] if min(own.intersection(buckets[j])) == bucket[0]]]
         found.append(np.stack([np.maximum(partners, node[i]), np.minimum(partners, node[i])]))
     a, b = np.concatenate(found, 1)
     return pa.table({"a": a, "b": b})
@@ -297,13 +302,13 @@ def _each_with_each(members: DataFrame, sketched: DataFrame, parts) -> DataFrame
 
     A large bucket is cut into blocks, and each pair of blocks is compared on its own.
     """
-    nodes = members.select("node").distinct()
-    counts = stored(sketched.select(F.col("row").alias("node"), "content").join(nodes.hint("merge"), "node").select("node", "content").mapInArrow(
-        _counted(parts), "node bigint, counts binary"), "word-counts")
+    nodes = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))  # one for each band at most
+    counts = stored(sketched.select(F.col("row").alias("node"), "content").join(nodes.hint("merge"), "node").select("node", "buckets", "content").mapInArrow(
+        _counted(parts), "node bigint, buckets array<bigint>, counts binary"), "word-counts")
     blocks = F.ceil(F.col("size") / BLOCK)
     dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
     placed = dealt.join(counts.hint("merge"), "node").select(
-        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "root", "counts")
+        "bucket", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "n", "root", "buckets", "counts")
     return placed.groupBy("bucket", "low", "high").applyInArrow(_alike, "a bigint, b bigint").distinct()
 
 

@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adsight.llm import components, near_dedup, paragraph_dedup
@@ -164,3 +165,21 @@ def test_pairs_with_changes_all_over_are_found_in_a_crowded_bucket(spark):
 def test_blocks_of_a_bucket_meet_each_other(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 7)
     test_pairs_with_changes_all_over_are_found_in_a_crowded_bucket(spark)
+
+
+def test_pairs_are_named_once_and_only_where_enough_words_can_agree():
+    rng = np.random.default_rng(7)
+    text = rng.integers(0, 1 << 32, 700, np.uint32)
+    close, far = text.copy(), text.copy()
+    close[:40] = rng.integers(0, 1 << 32, 40, np.uint32)
+    far[300:400] = rng.integers(0, 1 << 32, 100, np.uint32)  # 600 of 800 words in common
+    shared = [3, 5, 9]
+    batch = pa.record_batch({"node": [1, 2, 3], "buckets": [shared] * 3, "content": [x.tobytes() for x in (text, close, far)]})
+    counted = pa.Table.from_batches(near_dedup._counted(lambda words: words)([batch]))
+    same = {c: [0] * 3 for c in ("block", "low", "high")}
+    pairs = []
+    for bucket in shared:
+        members = pa.table({"node": [1, 2, 3], "n": [700] * 3, "root": [1, 2, 3], "bucket": [bucket] * 3, **same,
+                            "buckets": [shared] * 3, "counts": counted["counts"]})
+        pairs += near_dedup._alike(members).to_pylist()
+    assert pairs == [{"a": 2, "b": 1}]
