@@ -52,18 +52,21 @@ def kmeans(features_col: str, k: int = K, seed: int = SEED, max_iter: int = MAX_
                   distanceMeasure="euclidean")
 
 
-def fit_layout(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def fit_layout(df: DataFrame, key: str, partitions: int | None = None, from_files: bool = False) -> DataFrame:
     """Fixed, reproducible layout for iterative fitting, with lineage cut.
 
     Rows are hash partitioned on ``key`` into ``partitions`` (default: the
     session's shuffle partition count), sorted by ``key`` inside each
     partition, checkpointed reliably and persisted.  Call ``unpersist`` when
     done.
+
+    With ``from_files``, ``df`` only reads columns of stored files.  These are as
+    safe as a checkpoint and much smaller, so none is written.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     laid = df.repartition(n, key).sortWithinPartitions(key)
-    return reliable_checkpoint(laid).persist(StorageLevel.MEMORY_AND_DISK)
+    return (laid if from_files else reliable_checkpoint(laid)).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def as_array(col: str | Column) -> Column:

@@ -110,8 +110,10 @@ def sentiment(rating: Column | str = "rating") -> Column:
     return F.when(r >= 4, 1.0).when(r == 3, 0.5).otherwise(0.0)
 
 
-# Partitions that the reviews of one author are spread over.
-AUTHOR_SALTS = 64
+# Reviews that make an author prolific.
+PROLIFIC = 100_000
+# Partitions that reviews are spread over whose author needs no lookup.
+SPREAD = 64
 
 
 def user_review_counts(reviews: DataFrame, among: DataFrame | None = None) -> DataFrame:
@@ -119,17 +121,18 @@ def user_review_counts(reviews: DataFrame, among: DataFrame | None = None) -> Da
 
     Rows are counted in ``among``, by default in ``reviews`` itself.
 
-    A grouped count joined back on the author and a salt.  The salt spreads the
-    reviews of a prolific author, and those without an author, over
-    ``AUTHOR_SALTS`` partitions; the counts are repeated for every salt.
+    A grouped count joined back on the author.  Only the few prolific authors are
+    looked up in a broadcast table.  Their reviews, and those without an author, have
+    no match in the join, and a salt of their own spreads them over its partitions.
     """
     counts = ((reviews if among is None else among).where(F.col("user_id").isNotNull())
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_user_rows"))
-              .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(AUTHOR_SALTS - 1)))))
-    salted = reviews.withColumn("_salt", (F.monotonically_increasing_id() % AUTHOR_SALTS).cast("int"))
-    return (salted.join(counts, ["user_id", "_salt"], "left")
-            .withColumn("user_review_number", F.coalesce(F.col("_user_rows"), F.lit(1)).cast("long"))
-            .drop("_user_rows", "_salt"))
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("_user_rows")))
+    prolific = counts.where(F.col("_user_rows") > PROLIFIC).withColumnRenamed("_user_rows", "_many_rows")
+    salt = F.when(F.col("user_id").isNull() | F.col("_many_rows").isNotNull(), 1 + F.monotonically_increasing_id() % SPREAD).otherwise(0)
+    return (reviews.join(F.broadcast(prolific), "user_id", "left").withColumn("_salt", salt.cast("int"))
+            .join(counts.withColumn("_salt", F.lit(0)), ["user_id", "_salt"], "left")
+            .withColumn("user_review_number", F.coalesce(F.col("_many_rows"), F.col("_user_rows"), F.lit(1)).cast("long"))
+            .drop("_user_rows", "_many_rows", "_salt"))
 
 
 def top_categories(reviews: DataFrame, n: int = TOP_CATEGORIES) -> DataFrame:

@@ -105,10 +105,10 @@ def segment_reviews(reviews: DataFrame, out: str, k: int = clustering.K, repair_
         return none.select("review_id", "user_id", "parent_asin", "rating", "cluster", "text")
 
     feature_cols = featurizer.feature_columns()
-    # Only the key and the numeric features are laid out, checkpointed and
-    # cached for the iterations; the wide rows (with their text) are labelled
-    # afterwards by applying the fitted stages to the feature table.
-    laid = clustering.fit_layout(featured.select("review_id", *feature_cols), "review_id")
+    # Only the key and the numeric features are laid out and cached for the
+    # iterations; the wide rows (with their text) are labelled afterwards by
+    # applying the fitted stages to the feature table.
+    laid = clustering.fit_layout(featured.select("review_id", *feature_cols), "review_id", from_files=True)
     fitted = clustering.fit_pipeline(laid, feature_cols, scale=True, k=k, handle_invalid="skip")
     model = PipelineModel(stages=[featurizer, keep, *fitted.model.stages])
     model.write().overwrite().save(os.path.join(out, "model"))

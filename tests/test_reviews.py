@@ -122,3 +122,12 @@ def test_coercion_deviation_and_sentiment_hand_cases(spark):
     assert (got[3].rating_deviation, got[3].is_extreme_rating) == (None, 0)
     sentiments = dict(rows_of(df.select("review_id", rv.sentiment("rating"))))
     assert sentiments == {1: 0.0, 2: 0.0, 3: 0.5, 4: 0.0, 5: 0.0}
+
+
+def test_counts_of_prolific_authors_are_joined_without_copies_of_the_others(spark, monkeypatch):
+    monkeypatch.setattr(rv, "PROLIFIC", 3, raising=False)
+    authors = ["a"] * 7 + ["b"] * 3 + ["c"] + [None] * 5
+    counted = rv.user_review_counts(spark.createDataFrame(list(enumerate(authors)), "review_id long, user_id string"))
+    got = {r.review_id: r.user_review_number for r in counted.collect()}
+    assert got == {i: authors.count(a) if a else 1 for i, a in enumerate(authors)}
+    assert "Generate" not in counted._jdf.queryExecution().optimizedPlan().toString()
