@@ -30,6 +30,8 @@ GRAM = 5
 #: Bits of the filter that holds the benchmark's fingerprints and windows: 16 MB, whatever the benchmark's size.
 FILTER_BITS = 1 << 27
 _FILTER_BUCKET = 8 * 4096
+#: Windows in one Arrow batch, however long the text that they come from.
+BATCH_WINDOWS = 1 << 16
 
 
 def _prints(words: Words, span: int) -> np.ndarray:
@@ -66,17 +68,20 @@ def _windows(spans: tuple[int, ...] | None):
                     own = _starts(words, span)
                     if not spans and span < SPAN:
                         own &= np.repeat(counts, counts)[:len(own)] == span
-                    at = np.flatnonzero(own)
-                    if not len(at):
+                    starts = np.flatnonzero(own)
+                    if not len(starts):
                         continue
-                    row = np.searchsorted(words.first, at, "right") - 1
-                    prints, whole = _prints(words, span)[at], grams(words.hashes, span)[at]
-                    places = np.stack([_slots(prints, span, 0), _slots(whole, span, 1)], 1).astype(np.int64)
-                    columns = [np.full(len(at), span, np.int32), (at - words.first[row]).astype(np.int32), prints.view(np.int64),
-                               [words.text(i, i + span) for i in at], list(places)]
-                    yield pa.record_batch([batch.column(0).slice(a, b - a).take(pa.array(row)),
-                                           *[pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)]],
-                                          names=[batch.schema.names[0], *[n for n, _ in fields]])
+                    all_prints, all_whole = _prints(words, span), grams(words.hashes, span)
+                    for k in range(0, len(starts), BATCH_WINDOWS):
+                        at = starts[k:k + BATCH_WINDOWS]
+                        row = np.searchsorted(words.first, at, "right") - 1
+                        prints = all_prints[at]
+                        places = np.stack([_slots(prints, span, 0), _slots(all_whole[at], span, 1)], 1).astype(np.int64)
+                        columns = [np.full(len(at), span, np.int32), (at - words.first[row]).astype(np.int32), prints.view(np.int64),
+                                   [words.text(i, i + span) for i in at], list(places)]
+                        yield pa.record_batch([batch.column(0).slice(a, b - a).take(pa.array(row)),
+                                               *[pa.array(c, t) for c, (_, t) in zip(columns, fields, strict=True)]],
+                                              names=[batch.schema.names[0], *[n for n, _ in fields]])
 
     return run
 
@@ -179,14 +184,16 @@ def contamination(docs: DataFrame, items: DataFrame, text: str = "text", item_id
     found = stored(packed.select("doc", "row", "text").mapInArrow(
         _passages(spans, shared), f"doc {kind}, row bigint, n_words bigint, passages map<string,bigint>"), "passages")
 
-    shares = found.filter(F.size("passages") > 0).select("row", F.explode("passages").alias("passage", "times"))
-    exact = (shares.select("passage", F.col("passage").alias("text")).distinct()
-             .mapInArrow(_windows(spans or (SPAN,)), f"passage string, {WINDOW_COLUMNS}").drop("slots")
+    # Every window names its passage, so passages go by a digest: naming them by their text would take the square of its length.
+    shares = (found.filter(F.size("passages") > 0).select("row", F.explode("passages").alias("passage", "times"))
+              .withColumn("mark", F.sha2("passage", 256)))
+    exact = (shares.select("mark", "passage").distinct()
+             .mapInArrow(_windows(spans or (SPAN,)), f"mark string, {WINDOW_COLUMNS}").drop("slots")
              .join(windows.drop("slots"), ["print", "span", "words"]))
-    resolved = stored(exact.groupBy("passage").agg(
+    resolved = stored(exact.groupBy("mark").agg(
         _covered_words(F.sort_array(F.collect_set(F.struct("at", "span")))).alias("hit"),
         F.collect_set("item").alias("found")), "passage-items")
-    by_row = shares.join(resolved, "passage").groupBy("row").agg(
+    by_row = shares.join(resolved, "mark").groupBy("row").agg(
         F.sum(F.col("times") * F.col("hit")).alias("n_hit"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("found")))).alias("items"))
     columns = [*(["doc.*"] if kept else []), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),

@@ -43,3 +43,10 @@ def test_empty_tables(spark):
     docs, none = spark.createDataFrame([(1, "a b c")], "doc_id int, text string"), spark.createDataFrame([], "item_id int, text string")
     assert [(r.n_words, r.n_hit) for r in decontaminate.contamination(docs, none).collect()] == [(3, 0)]
     assert decontaminate.contamination(docs.limit(0), none).isEmpty()
+
+
+def test_long_passages(spark):
+    item = " ".join(f"w{i}" for i in range(70_000))
+    docs = spark.createDataFrame([(1, f"before {item} after"), (2, "neither")], "doc_id int, text string")
+    found = decontaminate.contamination(docs, spark.createDataFrame([(5, item)], "item_id int, text string")).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in found) == [(1, 70_002, 70_000, ["5"]), (2, 1, 0, [])]
